@@ -20,7 +20,7 @@ CSV and is parsed by these rules:
 
 Tokenising runs in linear time: one pass of a regular expression that takes
 either a run of plain characters or a whole quoted span, so a comma inside a
-quoted span never ends a field.  When the line holds an odd number of quotes,
+quoted span never ends a field (lines without quotes simply split on commas).  When the line holds an odd number of quotes,
 "an even number follows" flips to "an odd number precedes"; prepending one
 quote restores the even case, and that quote is removed from field 0 again.
 """
@@ -78,13 +78,23 @@ REASON_BAD_REVIEW_COUNT = "bad_review_count"
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of a raw book line, as ``array<string>``."""
+    """The comma-separated fields of a raw book line, as ``array<string>``.
+
+    Lines without quotes split on every comma.  Lines with an even number
+    of quotes take the tokenising pattern directly; the rare line with an
+    odd number gets one quote prepended, which is cut from field 0 again.
+    """
     quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
-    odd = (quotes % 2) == 1
-    padded = F.concat(F.when(odd, F.lit('"')).otherwise(F.lit("")), line, F.lit(","))
-    fields = F.regexp_extract_all(padded, F.lit(_FIELD_PATTERN), 1)
-    return F.transform(
-        fields, lambda f, i: F.when(odd & (i == 0), F.substring(f, 2, 1 << 30)).otherwise(f)
+    pattern = F.lit(_FIELD_PATTERN)
+    even = F.regexp_extract_all(F.concat(line, F.lit(",")), pattern, 1)
+    shifted = F.regexp_extract_all(F.concat(F.lit('"'), line, F.lit(",")), pattern, 1)
+    odd = F.concat(
+        F.array(F.substring(F.element_at(shifted, 1), 2, 1 << 30)), F.slice(shifted, 2, 1 << 30)
+    )
+    return (
+        F.when(quotes == 0, F.split(line, ",", -1))
+        .when(quotes % 2 == 0, even)
+        .otherwise(odd)
     )
 
 

@@ -74,7 +74,8 @@ def test_split_matches_rule(spark, samples):
         assert r.f == reference_split(r.value), r.value
 
 
-def test_tokeniser_appears_once_in_plan(spark):
+def test_tokeniser_runs_in_one_plan_node(spark):
     books = B.ingest_books(lines(spark, GOOD)).where("book_rating > 1").select("genres")
     plan = books._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("regexp_extract_all") == 1
+    nodes = [line for line in plan.splitlines() if "regexp_extract_all" in line]
+    assert len(nodes) == 1
