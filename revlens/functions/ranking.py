@@ -52,6 +52,27 @@ def top_k_per_group(
     )
 
 
+def _numbered(df: DataFrame, order: Column, partitions: int) -> DataFrame:
+    """Range-partition by ``order``, sort each partition, and number rows within it.
+
+    ``monotonically_increasing_id`` is the partition index shifted left by
+    33 bits plus the row's index in the partition, so subtracting the
+    shifted partition index leaves the local position without another
+    shuffle.  The result is checkpointed so later uses see the same split.
+    """
+    pid = F.spark_partition_id()
+    return (
+        df.repartitionByRange(partitions, order)
+        .sortWithinPartitions(order)
+        .withColumn("__pid", pid)
+        .withColumn(
+            "__local",
+            F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("long"), 33) + 1,
+        )
+        .checkpoint(eager=True)
+    )
+
+
 def dense_rank_desc(
     df: DataFrame, value_col: str, rank_col: str = "rank", partitions: int | None = None
 ) -> DataFrame:
@@ -64,14 +85,7 @@ def dense_rank_desc(
     order = value.desc_nulls_last()
     # Distinct values, range-partitioned in rank order and numbered within
     # each partition.  Written once so both uses below see the same split.
-    local = (
-        df.select(value)
-        .distinct()
-        .repartitionByRange(partitions, order)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(order)))
-        .checkpoint(eager=True)
-    )
+    local = _numbered(df.select(value).distinct(), order, partitions)
     # One row per range partition: a proven small table, safe to ship to the driver.
     sizes = sorted(
         (r["__pid"], r["n"]) for r in local.groupBy("__pid").agg(F.count("*").alias("n")).collect()
@@ -86,3 +100,30 @@ def dense_rank_desc(
         (F.col("__local") + F.col("__offset")).cast("int").alias(rank_col),
     )
     return df.join(ranks, df[value_col].eqNullSafe(ranks["__value"]), "left").drop("__value")
+
+
+def with_positions(df: DataFrame, key: str, pos_col: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based position of each row in ascending ``key`` order (``key`` must be unique).
+
+    The frame is range-partitioned by ``key`` and numbered within each
+    partition; a small table of per-partition counts, collected on the
+    driver, turns local numbers into global positions.  No single task
+    ever sees the whole frame.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    k = F.col(key)
+    local = _numbered(df, k.asc(), partitions)
+    sizes = sorted(
+        (r["__pid"], r["n"]) for r in local.groupBy("__pid").agg(F.count("*").alias("n")).collect()
+    )
+    offsets, running = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, running))
+        running += n
+    offset_df = spark.createDataFrame(offsets, "__pid int, __offset long")
+    return local.join(F.broadcast(offset_df), "__pid").withColumn(
+        pos_col, F.col("__local") + F.col("__offset")
+    ).drop("__pid", "__local", "__offset")
