@@ -1,9 +1,12 @@
 """Sketch-based estimates: distinct reviewers and review-length quantiles.
 
-Both are Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
-quantile summary), built per task and merged per key, so a business with a
-large share of reviews costs one small sketch per task rather than a group
-of all its rows.  Repeated rows never change a HyperLogLog estimate.
+Both are mergeable sketches built per task and merged per key, so a
+business with a large share of reviews costs one small sketch per task
+rather than a group of all its rows.  Distinct counts use the Apache
+DataSketches HLL sketch, which keeps exact hash coupons while a set is
+small (so small counts come out exact) and switches to HyperLogLog
+registers as it grows; repeated rows never change it.  Quantiles use the
+Greenwald-Khanna summary behind ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -12,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_reviewers_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_reviewers_approx(reviews: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``(business_id, reviewers_est)``: estimated distinct reviewers per business.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch;
-    small counts are exact in practice (sparse, linear-counting range).
+    ``lg_config_k`` sets the sketch size: 2^k registers, a relative
+    standard error near ``1.04 / sqrt(2^k)`` (0.8% at the default 14).
     """
+    sketch = F.hll_sketch_agg(F.col("user_id"), lg_config_k)
     return (
         reviews.where(F.col("user_id").isNotNull())
         .groupBy("business_id")
-        .agg(F.approx_count_distinct("user_id", rsd=rsd).cast("bigint").alias("reviewers_est"))
+        .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("reviewers_est"))
     )
 
 
