@@ -15,7 +15,7 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else v
     if hasattr(v, "asDict"):
         v = v.asDict()
     if isinstance(v, dict):
@@ -34,7 +34,19 @@ def norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, repr(x)) for x in row)
+    return tuple(
+        (0, "") if x is None else (1, repr(round(x, 4) if isinstance(x, float) else x)) for x in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def rows_of(df):
@@ -57,4 +69,5 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False):
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     assert len(got) == len(expected)
-    assert got == expected
+    bad = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
+    assert not bad, bad[:3]
