@@ -65,9 +65,12 @@ def rank_listed(
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # The result has one row per list entry, so it is sorted in one partition
+    # (no range-partition sampling pass over the books).
     return (
         wanted.join(F.broadcast(counts), "genre", "left")
         .select("pos", "genre", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("book_count"))
+        .coalesce(1)
         .orderBy(F.col("book_count").desc(), F.col("pos").desc())
         .select("genre", "book_count")
     )

@@ -50,8 +50,9 @@ def friend_degrees(users: DataFrame) -> DataFrame:
     not vertices.  Mutual pairs are found by aggregating each unordered
     pair's directions, not by joining the edge list to itself.
     """
-    v = vertices(users)
-    edges = friend_edges(users)
+    checkpoint_root(users.sparkSession)
+    v = vertices(users).checkpoint(eager=True)
+    edges = friend_edges(users).checkpoint(eager=True)
     flagged = edges.join(
         v.select(F.col("id").alias("dst"), F.lit(True).alias("known")), "dst", "left"
     )

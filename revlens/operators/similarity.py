@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.minhash import minhash_signature
+from revlens.session import checkpoint_root
 from revlens.operators.text import terms
 
 
@@ -42,10 +43,12 @@ def similar_businesses(
     Pairs have ``business_a < business_b``, at least ``min_common`` shared
     users and Jaccard (shared / union) at least ``min_jaccard``.
     """
+    checkpoint_root(reviews.sparkSession)
     aud = business_audiences(reviews)
     sizes = aud.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
-    # A business with fewer than min_common users cannot qualify.
-    aud = aud.join(sizes.where(F.col("n") >= min_common), "business_id")
+    # A business with fewer than min_common users cannot qualify.  The
+    # audiences are read four times below, so they are written once.
+    aud = aud.join(sizes.where(F.col("n") >= min_common), "business_id").checkpoint(eager=True)
     freq = aud.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
     # Smallest overlap any partner could need: partners have at least
     # min_jaccard * n users, so o >= ceil(min_jaccard * n) (and >= min_common).
@@ -56,6 +59,7 @@ def similar_businesses(
         .withColumn("pos", F.row_number().over(w))
         .where(F.col("pos") <= F.col("n") - need + 1)
         .select("business_id", "user_id", "n")
+        .checkpoint(eager=True)
     )
     a = prefix.select(F.col("business_id").alias("business_a"), "user_id", F.col("n").alias("na"))
     b = prefix.select(F.col("business_id").alias("business_b"), "user_id", F.col("n").alias("nb"))
@@ -110,21 +114,25 @@ def near_duplicate_reviews(
     batch with numpy; everything else stays in the JVM.  With 20 bands of 5 rows a pair at 0.9
     similarity is a candidate with probability above 0.9999.
     """
+    checkpoint_root(current.sparkSession)
     texts = (
         current.where(F.col("text").isNotNull())
         .select("review_id", terms(F.col("text")).alias("t"))
         .where(F.size("t") >= width)
         .withColumn("text_key", F.xxhash64(F.array_join("t", " ")))
         .withColumn("text_key2", F.hash(F.array_join("t", " ")))
+        .checkpoint(eager=True)
     )
     # One row per distinct term sequence; the review ids join back at the end.
     distinct = texts.groupBy("text_key", "text_key2").agg(F.first("t").alias("t"))
-    with_shingles = distinct.select("text_key", "text_key2", shingles(F.col("t"), width).alias("sh"))
     k = bands * rows_per_band
-    hashed = F.transform("sh", lambda s: F.xxhash64(s))
-    signed = with_shingles.select(
-        "text_key", "text_key2", minhash_signature(hashed, num_hashes=k).alias("sig")
+    signed_shingles = (
+        distinct.select("text_key", "text_key2", shingles(F.col("t"), width).alias("sh"))
+        .withColumn("sig", minhash_signature(F.transform("sh", lambda s: F.xxhash64(s)), num_hashes=k))
+        .checkpoint(eager=True)
     )
+    with_shingles = signed_shingles.select("text_key", "text_key2", "sh")
+    signed = signed_shingles.select("text_key", "text_key2", "sig")
     band_keys = F.array(
         *[
             F.struct(
