@@ -5,9 +5,10 @@ Neither operator pairs up every member of a group.
 ``similar_businesses`` is exact.  It uses prefix filtering: order all users
 from rarest to most common; two audiences with at least ``o`` shared users
 must share a user among the first ``|A| - o + 1`` of each audience in that
-order.  Only those prefix users generate candidate pairs, so a reviewer
-who reviewed nearly every business (the most common token) never does,
-and every candidate is then verified by counting its shared users exactly.
+order.  Only (a superset of) those prefix users generate candidate pairs,
+so a reviewer who reviewed nearly every business (the most common token)
+never does, and every candidate is then verified by counting its shared
+users exactly.
 
 ``near_duplicate_reviews`` is approximate in recall only.  Identical term
 sequences are grouped first; each distinct text gets a MinHash signature of
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.minhash import minhash_signature
+from revlens.functions.ranking import with_positions
 from revlens.session import checkpoint_root
 from revlens.operators.text import terms
 
@@ -36,7 +38,7 @@ def business_audiences(reviews: DataFrame) -> DataFrame:
 
 
 def similar_businesses(
-    reviews: DataFrame, min_common: int = 5, min_jaccard: float = 0.2
+    reviews: DataFrame, min_common: int = 5, min_jaccard: float = 0.2, buckets: int = 1024
 ) -> DataFrame:
     """``(business_a, business_b, common, jaccard)`` for strongly overlapping audiences.
 
@@ -49,15 +51,33 @@ def similar_businesses(
     # A business with fewer than min_common users cannot qualify.  The
     # audiences are read four times below, so they are written once.
     aud = aud.join(sizes.where(F.col("n") >= min_common), "business_id").checkpoint(eager=True)
+    # Order users from rarest to most common and number them 1..U across
+    # range partitions (no single task sees all users).
     freq = aud.groupBy("user_id").agg(F.count(F.lit(1)).alias("f"))
+    order = freq.select("user_id", F.struct("f", "user_id").alias("__ord"))
+    ranked = with_positions(order, "__ord", "pos").select("user_id", "pos")
+    users = ranked.count()
     # Smallest overlap any partner could need: partners have at least
     # min_jaccard * n users, so o >= ceil(min_jaccard * n) (and >= min_common).
     need = F.greatest(F.lit(min_common), F.ceil(F.lit(min_jaccard) * F.col("n") - 1e-9))
-    w = Window.partitionBy("business_id").orderBy(F.col("f").asc(), F.col("user_id").asc())
+    # The exact prefix leaves out each audience's last need-1 users.  Rather
+    # than sorting an audience (a business with most users would be one
+    # task), users fall into rank buckets; whole buckets from the top are
+    # left out while they hold at most need-1 of the business's users.  The
+    # kept set contains the exact prefix, and candidates are verified below.
+    bucket = F.floor((F.col("pos") - 1) * F.lit(buckets) / F.lit(max(users, 1))).cast("int")
+    tokens = aud.join(ranked, "user_id").withColumn("bucket", bucket)
+    per_bucket = tokens.groupBy("business_id", "n", "bucket").agg(F.count(F.lit(1)).alias("c"))
+    from_top = Window.partitionBy("business_id").orderBy(F.col("bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    dropped = (
+        per_bucket.withColumn("suffix", F.sum("c").over(from_top))
+        .where(F.col("suffix") <= need - 1)
+        .select("business_id", "bucket")
+    )
     prefix = (
-        aud.join(freq, "user_id")
-        .withColumn("pos", F.row_number().over(w))
-        .where(F.col("pos") <= F.col("n") - need + 1)
+        tokens.join(dropped, ["business_id", "bucket"], "left_anti")
         .select("business_id", "user_id", "n")
         .checkpoint(eager=True)
     )

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from revlens.functions.time import utc_day
 from revlens.streaming.feed import run_available
@@ -91,7 +92,7 @@ def track_versions(feed: DataFrame, horizon_days: int = 90) -> DataFrame:
 def _run_to_files(stream: DataFrame, out_dir: str) -> DataFrame:
     writer = stream.writeStream.format("parquet").outputMode("append")
     run_available(writer, f"{out_dir}/_checkpoint", f"{out_dir}/log")
-    return stream.sparkSession.read.parquet(f"{out_dir}/log")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{out_dir}/log")
 
 
 def ingest_reviews(feed: DataFrame, out_dir: str) -> DataFrame:
@@ -234,10 +235,12 @@ def trending_businesses(feed: DataFrame, out_dir: str, k: int = 3) -> DataFrame:
 
     writer = counts.writeStream.outputMode("append").foreachBatch(rank_batch)
     run_available(writer, f"{out_dir}/_checkpoint")
+    days_schema = "window_start timestamp, rank int, business_id string, reviews bigint, batch long"
     try:
-        return spark.read.parquet(f"{out_dir}/days").drop("batch")
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, rank int, business_id string, reviews bigint")
+        return spark.read.schema(days_schema).parquet(f"{out_dir}/days").drop("batch")
+    except AnalysisException:
+        # No day has closed yet, so nothing was written.
+        return spark.createDataFrame([], days_schema).drop("batch")
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:
