@@ -158,8 +158,8 @@ def pagerank(
         .select("id", F.col("has_out").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint(eager=True)
     )
+    dangling = 1.0 / n * ranks.where(~F.col("has_out")).count()
     for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         incoming = (
             weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -176,7 +176,12 @@ def pagerank(
             )
             .checkpoint(eager=True)
         )
-        worst = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        # One small aggregate per round: the largest relative move, and the
+        # rank held by vertices without out-edges for the next round.
+        worst, dangling = new_ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)),
+        ).first()
         ranks = new_ranks.drop("old")
         if worst is not None and worst <= tol:
             break
