@@ -218,3 +218,48 @@ FROM (SELECT line_no, genre, lower(regexp_replace(genre, '^\s+|\s+$', '', 'g'))
 GROUP BY normalized HAVING count(DISTINCT genre) >= 2
 """
 )
+
+# Genre sets of up to four members carried by at least 2% of books, counted
+# by joining each book's genres with themselves in ascending order.
+FREQUENT_GENRE_SETS_SQL = _with(
+    """
+, n AS (SELECT count(*) AS n FROM books),
+sets AS (
+  SELECT [a.genre] AS items, count(*) AS support FROM book_genres a GROUP BY 1
+  UNION ALL
+  SELECT [a.genre, b.genre], count(*) FROM book_genres a
+  JOIN book_genres b ON b.line_no = a.line_no AND a.genre < b.genre GROUP BY 1
+  UNION ALL
+  SELECT [a.genre, b.genre, c.genre], count(*) FROM book_genres a
+  JOIN book_genres b ON b.line_no = a.line_no AND a.genre < b.genre
+  JOIN book_genres c ON c.line_no = a.line_no AND b.genre < c.genre GROUP BY 1
+  UNION ALL
+  SELECT [a.genre, b.genre, c.genre, d.genre], count(*) FROM book_genres a
+  JOIN book_genres b ON b.line_no = a.line_no AND a.genre < b.genre
+  JOIN book_genres c ON c.line_no = a.line_no AND b.genre < c.genre
+  JOIN book_genres d ON d.line_no = a.line_no AND c.genre < d.genre GROUP BY 1
+)
+SELECT items, len(items)::INTEGER AS size, support::BIGINT AS support
+FROM sets, n WHERE support / n.n >= 0.02
+"""
+)
+
+# Rules S - {g} -> g from those sets with confidence at least 0.5.
+GENRE_RULES_SQL = FREQUENT_GENRE_SETS_SQL.replace(
+    "SELECT items, len(items)::INTEGER AS size, support::BIGINT AS support\nFROM sets, n WHERE support / n.n >= 0.02",
+    """, frequent AS (
+  SELECT items, len(items) AS size, support FROM sets, n WHERE support / n.n >= 0.02
+),
+rules AS (
+  SELECT list_filter(f.items, lambda x: x <> g.consequent) AS antecedent, g.consequent, f.support
+  FROM frequent f, (SELECT unnest(items) AS consequent, items FROM frequent WHERE size >= 2) g
+  WHERE g.items = f.items
+)
+SELECT r.antecedent, r.consequent, r.support::BIGINT AS support,
+       r.support / a.support AS confidence,
+       (r.support / a.support) / (c.support / n.n) AS lift
+FROM rules r
+JOIN frequent a ON a.items = r.antecedent
+JOIN frequent c ON c.items = [r.consequent], n
+WHERE r.support / a.support >= 0.5""",
+)

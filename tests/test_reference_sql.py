@@ -27,6 +27,8 @@ CASES = [
     (catalog.genre_case_variants, catalog_sql.GENRE_CASE_VARIANTS_SQL, False),
     (catalog.duplicate_book_lines, catalog_sql.REPEATED_LINES_SQL, False),
     (catalog.book_genre_report, catalog_sql.GENRE_RANKING_SQL, True),
+    (catalog.genre_itemsets, catalog_sql.FREQUENT_GENRE_SETS_SQL, False),
+    (catalog.genre_rules, catalog_sql.GENRE_RULES_SQL, False),
     (rq.total_reviews, rq.TOTAL_STORED_REVIEWS_SQL, False),
     (rq.total_reviews_sql, rq.TOTAL_STORED_REVIEWS_SQL, False),
     (rq.top_businesses_at_least, rq.FIVE_STAR_AT_LEAST_1000_SQL, False),
