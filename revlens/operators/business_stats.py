@@ -195,3 +195,41 @@ def heavy_hitter_businesses(reviews: DataFrame, share: float = 0.01) -> DataFram
     counts = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("rows_est"))
     total = reviews.count()
     return counts.where(F.col("rows_est") >= F.lit(share * total))
+
+
+def business_stars_reconcile(businesses: DataFrame, current: DataFrame) -> DataFrame:
+    """Stored star rating versus the mean stars of current reviews, per distinct business_id.
+
+    ``(business_id, stored_stars, actual_mean, actual_half_stars, matches)``:
+    the largest non-null stored rating, the mean of non-null review stars
+    (null if none), that mean rounded to the nearest half star (halves
+    round up), and whether it equals the stored rating (null when either
+    side is unknown).
+    """
+    stored = businesses.groupBy("business_id").agg(F.max("stars").alias("stored_stars"))
+    actual = current.groupBy("business_id").agg(F.avg("stars").alias("actual_mean"))
+    half = F.floor(F.col("actual_mean") * 2 + 0.5) / 2
+    return stored.join(actual, "business_id", "left").select(
+        "business_id",
+        "stored_stars",
+        "actual_mean",
+        half.alias("actual_half_stars"),
+        (F.col("stored_stars") == half).alias("matches"),
+    )
+
+
+def category_monthly_reviews(businesses: DataFrame, current: DataFrame) -> DataFrame:
+    """``(category, month, reviews, mean_stars)``: review volume per category and UTC month.
+
+    Reviews are first reduced per (business, month), then spread over the
+    business's distinct categories, so no category gathers raw reviews.
+    """
+    per_month = current.groupBy("business_id", utc_month(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("rated")
+    )
+    joined = business_categories(businesses).join(per_month, "business_id")
+    rated = F.sum("rated")
+    return joined.groupBy("category", "month").agg(
+        F.sum("n").cast("bigint").alias("reviews"),
+        F.when(rated > 0, F.sum("s") / rated).alias("mean_stars"),
+    )

@@ -80,6 +80,18 @@ def category_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def business_stars_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return business_stats.business_stars_reconcile(
+        _t(spark, data_dir, "businesses"), _current(spark, data_dir)
+    )
+
+
+def category_monthly_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return business_stats.category_monthly_reviews(
+        _t(spark, data_dir, "businesses"), _current(spark, data_dir)
+    )
+
+
 def heavy_hitter_businesses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return business_stats.heavy_hitter_businesses(_t(spark, data_dir, "reviews"), 0.01)
 
@@ -384,3 +396,22 @@ LEFT JOIN (SELECT user_id, min(name) AS reviewer_name FROM reviewers GROUP BY us
 REVIEWS_BY_MONTH_SQL = CURRENT_REVIEWS_CTE + """
 SELECT *, year(date)::INTEGER AS year, month(date)::INTEGER AS month FROM cur
 """
+
+BUSINESS_STARS_RECONCILE_SQL = CURRENT_REVIEWS_CTE + """
+SELECT b.business_id, b.stored_stars, a.m AS actual_mean,
+       floor(a.m * 2 + 0.5) / 2 AS actual_half_stars,
+       b.stored_stars = floor(a.m * 2 + 0.5) / 2 AS matches
+FROM (SELECT business_id, max(stars) AS stored_stars FROM businesses GROUP BY business_id) b
+LEFT JOIN (SELECT business_id, avg(stars) AS m FROM cur GROUP BY business_id) a USING (business_id)
+"""
+
+CATEGORY_MONTHLY_REVIEWS_SQL = CURRENT_REVIEWS_CTE + """
+, cats AS (
+  SELECT DISTINCT business_id, trim(c) AS category
+  FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c FROM businesses)
+  WHERE trim(c) <> ''
+)
+SELECT category, date_trunc('month', cur.date)::DATE AS month, count(*)::BIGINT AS reviews,
+       avg(cur.stars) AS mean_stars
+FROM cats JOIN cur USING (business_id) GROUP BY 1, 2
+"""

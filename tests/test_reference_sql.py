@@ -73,6 +73,8 @@ CASES = [
     (rt.review_length_by_stars, rt.REVIEW_LENGTH_BY_STARS_SQL, False),
     (rt.reviews_enriched, rt.ENRICHED_REVIEWS_SQL, False),
     (rt.reviews_month_export, rt.REVIEWS_BY_MONTH_SQL, False),
+    (rt.business_stars_reconcile, rt.BUSINESS_STARS_RECONCILE_SQL, False),
+    (rt.category_monthly_reviews, rt.CATEGORY_MONTHLY_REVIEWS_SQL, False),
 ]
 
 
