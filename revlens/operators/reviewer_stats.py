@@ -119,7 +119,7 @@ def review_sessions(current: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     gap_micros = int(gap_hours * 3_600_000_000)
     rows = current.where(F.col("user_id").isNotNull()).withColumn("__day", utc_day(F.col("date")))
     days = rows.groupBy("user_id", "__day").agg(
-        F.min("date").alias("__first"), F.max("date").alias("__last"), F.count(F.lit(1)).alias("__n")
+        F.min("date").alias("__first"), F.max("date").alias("__last")
     )
     w = Window.partitionBy("user_id").orderBy("__day")
     prev_last = F.lag("__last").over(w)
@@ -134,19 +134,15 @@ def review_sessions(current: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     numbered = starts.withColumn(
         "session", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     )
-    spans = numbered.groupBy("user_id", "session").agg(
-        F.min("__first").alias("session_start"),
-        F.max("__last").alias("session_end"),
-        F.sum("__n").alias("reviews"),
-    )
     day_to_session = numbered.select("user_id", "__day", "session")
-    businesses = (
-        rows.select("user_id", "__day", "business_id")
+    return (
+        rows.select("user_id", "__day", "date", "business_id")
         .join(day_to_session, ["user_id", "__day"])
         .groupBy("user_id", "session")
-        .agg(F.count_distinct("business_id").alias("businesses"))
-    )
-    return spans.join(businesses, ["user_id", "session"]).select(
-        "user_id", "session", "session_start", "session_end",
-        F.col("reviews").cast("bigint"), "businesses",
+        .agg(
+            F.min("date").alias("session_start"),
+            F.max("date").alias("session_end"),
+            F.count(F.lit(1)).alias("reviews"),
+            F.count_distinct("business_id").alias("businesses"),
+        )
     )
