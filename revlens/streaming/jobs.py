@@ -75,9 +75,13 @@ def _tracker(horizon_us: int):
 
 def track_versions(feed: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Change records of a review stream (see module docstring), in append mode."""
+    # Exact repeats share (review_id, ingested_at); dropping them first, in a
+    # JVM aggregation that combines map-side, keeps a review delivered many
+    # times over from becoming one large group in Python.
     return (
         feed.withColumn("ingested_us", F.unix_micros("ingested_at"))
         .withWatermark("ingested_at", "1 hour")
+        .dropDuplicates(["review_id", "ingested_at"])
         .groupBy("review_id")
         .applyInPandasWithState(
             _tracker(horizon_days * _DAY_US),
