@@ -6,8 +6,10 @@ stars) and turns each delivery into a change record: a new review, a later
 version replacing an earlier one (with the change in stars), or nothing at
 all for an exact repeat.  Its state lives in Spark's checkpointed state
 store and expires ``horizon`` after the last version, which bounds state by
-how late versions may arrive.  Change records go to an exactly-once file
-sink; the live per-business or per-reviewer tables are sums over that log.
+how late versions may arrive.  Each micro-batch's change records are folded
+into per-key partial sums written under the batch id (a replayed batch
+overwrites its own partials), and the live per-business, per-reviewer or
+per-day tables are sums over those partials.
 
 The per-review bookkeeping needs to retract an earlier version's stars,
 which no built-in streaming aggregate can do, so the tracker is a
@@ -105,22 +107,61 @@ def ingest_reviews(feed: DataFrame, out_dir: str) -> DataFrame:
     return _run_to_files(deduped, out_dir)
 
 
-def business_rating_table(changes: DataFrame) -> DataFrame:
-    """``(business_id, reviews, mean_stars)`` from version-change records."""
-    rated = F.sum("d_rated")
+def _run_to_partials(stream: DataFrame, out_dir: str, partial, schema: str) -> DataFrame:
+    """Run ``stream``; each micro-batch's rows are folded by ``partial`` into
+    per-key partial sums written under ``out_dir/partials/batch=<id>``.
+
+    A replayed batch overwrites its own folder, so the partial table stays
+    exact after a restart.  Returns all partials written so far.
+    """
+    spark = stream.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
+
+    run_available(stream.writeStream.outputMode("append").foreachBatch(write_batch), f"{out_dir}/_checkpoint")
+    full_schema = schema + ", batch long"
+    try:
+        return spark.read.schema(full_schema).parquet(f"{out_dir}/partials").drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], full_schema).drop("batch")
+
+
+_BUSINESS_PARTIAL = "business_id string, reviews bigint, sum_stars double, rated bigint"
+
+
+def business_rating_partial(changes: DataFrame) -> DataFrame:
+    """Per-business sums of change records: new reviews, star changes, rated changes."""
     return changes.groupBy("business_id").agg(
         F.sum("new_review").cast("bigint").alias("reviews"),
-        F.when(rated > 0, F.sum("d_stars") / rated).alias("mean_stars"),
+        F.sum("d_stars").alias("sum_stars"),
+        F.sum("d_rated").cast("bigint").alias("rated"),
+    )
+
+
+def business_rating_table(partials: DataFrame) -> DataFrame:
+    """``(business_id, reviews, mean_stars)`` from per-batch partial sums."""
+    rated = F.sum("rated")
+    return partials.groupBy("business_id").agg(
+        F.sum("reviews").cast("bigint").alias("reviews"),
+        F.when(rated > 0, F.sum("sum_stars") / rated).alias("mean_stars"),
     )
 
 
 def business_rating(feed: DataFrame, out_dir: str) -> DataFrame:
-    """Live review count and mean stars per business, later versions replacing earlier ones."""
-    return business_rating_table(_run_to_files(track_versions(feed), out_dir))
+    """Live review count and mean stars per business, later versions replacing earlier ones.
 
+    Each micro-batch adds one partial row per business it touched.
+    """
+    partials = _run_to_partials(track_versions(feed), out_dir, business_rating_partial, _BUSINESS_PARTIAL)
+    return business_rating_table(partials)
 
-def reviewer_activity_table(changes: DataFrame) -> DataFrame:
-    """``(user_id, reviews, last_review, last_seen)`` from version-change records."""
+
+_REVIEWER_PARTIAL = "user_id string, reviews bigint, last_review timestamp, last_seen timestamp"
+
+
+def reviewer_activity_partial(changes: DataFrame) -> DataFrame:
+    """Per-reviewer partials: new reviews, latest review date, latest delivery."""
     return (
         changes.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -132,10 +173,22 @@ def reviewer_activity_table(changes: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_activity_table(partials: DataFrame) -> DataFrame:
+    """``(user_id, reviews, last_review, last_seen)`` from per-batch partials."""
+    return partials.groupBy("user_id").agg(
+        F.sum("reviews").cast("bigint").alias("reviews"),
+        F.max("last_review").alias("last_review"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def reviewer_activity(feed: DataFrame, out_dir: str) -> DataFrame:
     """Each reviewer's running review count, last review and last delivery time."""
     users = feed.where(F.col("user_id").isNotNull())
-    return reviewer_activity_table(_run_to_files(track_versions(users), out_dir))
+    partials = _run_to_partials(
+        track_versions(users), out_dir, reviewer_activity_partial, _REVIEWER_PARTIAL
+    )
+    return reviewer_activity_table(partials)
 
 
 def on_time(feed: DataFrame, late_days: int = 7) -> DataFrame:
@@ -144,12 +197,28 @@ def on_time(feed: DataFrame, late_days: int = 7) -> DataFrame:
     return feed.where(F.unix_micros("ingested_at") <= day_end_us + late_days * _DAY_US)
 
 
-def daily_reviews_table(changes: DataFrame) -> DataFrame:
-    """``(business_id, day, deliveries, reviews, mean_stars)`` from change records."""
+_DAILY_PARTIAL = (
+    "business_id string, day date, deliveries bigint, reviews bigint, sum_stars double, rated bigint"
+)
+
+
+def daily_reviews_partial(changes: DataFrame) -> DataFrame:
+    """Per (business, UTC day of writing) partials of counted deliveries."""
     return changes.groupBy("business_id", utc_day(F.col("date")).alias("day")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum("new_review").cast("bigint").alias("reviews"),
-        F.avg("stars").alias("mean_stars"),
+        F.sum("stars").alias("sum_stars"),
+        F.count("stars").alias("rated"),
+    )
+
+
+def daily_reviews_table(partials: DataFrame) -> DataFrame:
+    """``(business_id, day, deliveries, reviews, mean_stars)`` from per-batch partials."""
+    rated = F.sum("rated")
+    return partials.groupBy("business_id", "day").agg(
+        F.sum("deliveries").cast("bigint").alias("deliveries"),
+        F.sum("reviews").cast("bigint").alias("reviews"),
+        F.when(rated > 0, F.sum("sum_stars") / rated).alias("mean_stars"),
     )
 
 
@@ -160,7 +229,7 @@ def daily_reviews(feed: DataFrame, out_dir: str, late_days: int = 7) -> DataFram
     outlive the lateness limit; it expires a day after that.
     """
     changes = track_versions(on_time(feed, late_days), horizon_days=late_days + 2)
-    return daily_reviews_table(_run_to_files(changes, out_dir))
+    return daily_reviews_table(_run_to_partials(changes, out_dir, daily_reviews_partial, _DAILY_PARTIAL))
 
 
 ALERT_SCHEMA = "business_id string, alert_at timestamp"
