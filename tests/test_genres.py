@@ -85,3 +85,18 @@ def test_itemsets_and_rules_match_brute_force(spark):
         for r in I.genre_rules(mined, n, 0.5).collect()
     }
     assert got_rules == want_rules
+
+
+def test_catalogue_report_writes_every_table(spark):
+    import tempfile
+
+    from revlens.plans.catalog import catalogue_report
+
+    lines = spark.createDataFrame([(v,) for v in GOOD + ["", "A,d,,f,1, 9 pages,4.0,1,1,T,G,u"]], "value string")
+    out = tempfile.mkdtemp(prefix="run-catalogue-", dir="/tmp")
+    ranking = [tuple(r) for r in catalogue_report(lines, out).collect()]
+    assert ranking == [("Fiction", 3), ("Fantasy", 2), ("", 1), ("History", 1), ("fiction", 1)]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 2
+    assert spark.read.parquet(f"{out}/genres").count() == 5
+    index = {r.genre: r.isbns for r in spark.read.parquet(f"{out}/genre_index").collect()}
+    assert index["Fiction"] == ["111", "444", "9.78E+12"]

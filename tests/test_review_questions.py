@@ -81,3 +81,20 @@ def test_operators_are_pure(tables):
     first = qs.famous_businesses(b, r, qs.influencers(u), per="name").collect()
     second = qs.famous_businesses(b, r, qs.influencers(u), per="name").collect()
     assert sorted(first) == sorted(second)
+
+
+def test_review_job_end_to_end(tables):
+    import tempfile
+
+    from revlens.plans.review_questions import review_questions
+
+    b, u, r = tables
+    out = tempfile.mkdtemp(prefix="run-review-job-", dir="/tmp")
+    got = {(x.question, x.api): x.rows for x in review_questions(b, u, r, out).collect()}
+    assert got == {
+        ("total_reviews", "sql"): 1, ("total_reviews", "df"): 1,
+        ("top_businesses", "sql"): 2, ("top_businesses", "df"): 1,
+        ("influencers", "sql"): 2, ("influencers", "df"): 2,
+        ("famous_businesses", "sql"): 2, ("famous_businesses", "df"): 2,
+        ("user_avg_stars", "sql"): 3, ("user_avg_stars", "df"): 3,
+    }
