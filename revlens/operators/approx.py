@@ -29,11 +29,13 @@ def distinct_reviewers_approx(reviews: DataFrame, lg_config_k: int = 14) -> Data
     )
 
 
-def review_length_quantiles_approx(current: DataFrame, accuracy: int = 10000) -> DataFrame:
+def review_length_quantiles_approx(current: DataFrame, accuracy: int = 1000) -> DataFrame:
     """``(business_id, reviews, p50, p90, p99)``: review text length quantiles per business.
 
     Length is code points of the stored text.  Rank error is at most
-    ``1/accuracy`` of each business's count, and every returned value is a
+    ``1/accuracy`` of each business's count (0.1% by default, well inside a
+    1% allowance, with sketches ten times smaller than Spark's default), and
+    every returned value is a
     length that occurs for that business.
     """
     length = F.length("text")
