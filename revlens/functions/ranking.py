@@ -10,6 +10,7 @@ group is sorted by many tasks instead of one.
 ``dense_rank_desc`` ranks a whole frame without a global single-partition
 window: it ranks the distinct values, spread over range partitions, and
 adds per-partition offsets computed from a small table of partition counts.
+``with_positions`` numbers the rows of a frame in key order the same way.
 """
 
 from __future__ import annotations

@@ -35,8 +35,7 @@ def review_length_quantiles_approx(current: DataFrame, accuracy: int = 1000) ->
     Length is code points of the stored text.  Rank error is at most
     ``1/accuracy`` of each business's count (0.1% by default, well inside a
     1% allowance, with sketches ten times smaller than Spark's default), and
-    every returned value is a
-    length that occurs for that business.
+    every returned value is a length that occurs for that business.
     """
     length = F.length("text")
     q = F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy)
