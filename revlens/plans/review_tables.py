@@ -220,16 +220,16 @@ GROUP BY business_id
 """
 
 BUSINESS_MONTHLY_RATINGS_SQL = CURRENT_REVIEWS_CTE + """
-SELECT business_id, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS reviews,
+SELECT business_id, date_trunc('month', date AT TIME ZONE 'UTC')::DATE AS month, count(*)::BIGINT AS reviews,
        avg(stars) AS mean_stars
 FROM cur GROUP BY ALL
 """
 
 BUSINESS_ROLLING_90_DAY_SQL = CURRENT_REVIEWS_CTE + """
-, days AS (SELECT DISTINCT business_id, date::DATE AS day FROM cur)
+, days AS (SELECT DISTINCT business_id, (date AT TIME ZONE 'UTC')::DATE AS day FROM cur)
 SELECT d.business_id, d.day, count(*)::BIGINT AS reviews_90d, avg(c.stars) AS mean_stars_90d
 FROM days d JOIN cur c ON c.business_id = d.business_id
-  AND c.date::DATE BETWEEN d.day - INTERVAL 89 DAY AND d.day
+  AND (c.date AT TIME ZONE 'UTC')::DATE BETWEEN d.day - INTERVAL 89 DAY AND d.day
 GROUP BY d.business_id, d.day
 """
 
@@ -287,7 +287,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM reviews)
 
 REVIEWER_ACTIVITY_SPAN_SQL = CURRENT_REVIEWS_CTE + """
 SELECT user_id, count(*)::BIGINT AS reviews, count(DISTINCT business_id)::BIGINT AS businesses,
-       min(date) AS first_date, max(date) AS last_date, count(DISTINCT date::DATE)::BIGINT AS active_days
+       min(date) AS first_date, max(date) AS last_date, count(DISTINCT (date AT TIME ZONE 'UTC')::DATE)::BIGINT AS active_days
 FROM cur WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
@@ -310,12 +310,12 @@ ELITE_YEAR_STATS_SQL = CURRENT_REVIEWS_CTE + """
 , elite AS (SELECT DISTINCT user_id, unnest(elite) AS year FROM reviewers)
 SELECT e.year::INTEGER AS year, count(DISTINCT e.user_id)::BIGINT AS elite_users,
        count(c.review_id)::BIGINT AS reviews, avg(c.stars) AS mean_stars
-FROM elite e LEFT JOIN cur c ON c.user_id = e.user_id AND year(c.date) = e.year
+FROM elite e LEFT JOIN cur c ON c.user_id = e.user_id AND year(c.date AT TIME ZONE 'UTC') = e.year
 GROUP BY e.year
 """
 
 YEARLY_REVIEW_TREND_SQL = CURRENT_REVIEWS_CTE + """
-, y AS (SELECT year(date)::INTEGER AS year, count(*)::BIGINT AS reviews,
+, y AS (SELECT year(date AT TIME ZONE 'UTC')::INTEGER AS year, count(*)::BIGINT AS reviews,
                count(DISTINCT user_id)::BIGINT AS reviewers, avg(stars) AS mean_stars
         FROM cur GROUP BY 1)
 SELECT y.year, y.reviews, y.reviewers, y.mean_stars, y.reviews / p.reviews - 1 AS growth
@@ -364,7 +364,7 @@ JOIN (SELECT business_id, count(*)::BIGINT AS records FROM (SELECT DISTINCT * FR
 """
 
 LATE_ARRIVAL_STATS_SQL = """
-SELECT date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS deliveries,
+SELECT date_trunc('month', date AT TIME ZONE 'UTC')::DATE AS month, count(*)::BIGINT AS deliveries,
        count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(date) > 48 * 3600000000)::BIGINT AS late,
        (count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(date) > 48 * 3600000000)) / count(*) AS late_share,
        max((epoch_us(ingested_at) - epoch_us(date)) / 3600000000.0) AS max_delay_hours
@@ -394,7 +394,8 @@ LEFT JOIN (SELECT user_id, min(name) AS reviewer_name FROM reviewers GROUP BY us
 """
 
 REVIEWS_BY_MONTH_SQL = CURRENT_REVIEWS_CTE + """
-SELECT *, year(date)::INTEGER AS year, month(date)::INTEGER AS month FROM cur
+SELECT *, year(date AT TIME ZONE 'UTC')::INTEGER AS year,
+       month(date AT TIME ZONE 'UTC')::INTEGER AS month FROM cur
 """
 
 BUSINESS_STARS_RECONCILE_SQL = CURRENT_REVIEWS_CTE + """
@@ -411,7 +412,7 @@ CATEGORY_MONTHLY_REVIEWS_SQL = CURRENT_REVIEWS_CTE + """
   FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c FROM businesses)
   WHERE trim(c) <> ''
 )
-SELECT category, date_trunc('month', cur.date)::DATE AS month, count(*)::BIGINT AS reviews,
+SELECT category, date_trunc('month', cur.date AT TIME ZONE 'UTC')::DATE AS month, count(*)::BIGINT AS reviews,
        avg(cur.stars) AS mean_stars
 FROM cats JOIN cur USING (business_id) GROUP BY 1, 2
 """

@@ -83,3 +83,22 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, job, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql, ordered)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (rt.business_monthly_ratings, rt.BUSINESS_MONTHLY_RATINGS_SQL),
+        (rt.business_rolling_rating, rt.BUSINESS_ROLLING_90_DAY_SQL),
+        (rt.yearly_review_trend, rt.YEARLY_REVIEW_TREND_SQL),
+    ],
+    ids=["monthly", "rolling", "yearly"],
+)
+def test_calendar_parts_ignore_session_time_zone(spark, data_root, job, sql):
+    d = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(job(spark, d), d, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
