@@ -172,11 +172,13 @@ def reviews_month_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviews_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_current_upsert(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Merge the review feed into a current table, one arrival year per batch.
 
     Batches are merged newest first and the first batch is replayed at the
-    end, which must change nothing.
+    end, which must change nothing.  ``buckets`` is the number of review_id
+    hash buckets the table is partitioned into (size it so one bucket of
+    the table is a comfortable rewrite).
     """
     reviews = _t(spark, data_dir, "reviews")
     table = scratch_path(spark, "current-reviews")
@@ -185,7 +187,7 @@ def reviews_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         (r[0] for r in reviews.select(year.alias("y")).distinct().collect()), reverse=True
     )
     for y in years + years[:1]:
-        current.upsert_current(spark, table, reviews.where(year == y))
+        current.upsert_current(spark, table, reviews.where(year == y), buckets)
     return spark.read.parquet(table).select(*current.REVIEW_COLUMNS)
 
 
