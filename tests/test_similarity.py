@@ -44,3 +44,9 @@ def test_near_duplicates_found_and_verified(spark):
     assert 0.5 <= got[("r1", "r3")] < 1.0
     assert all(p[0] < p[1] for p in got)
     assert not any("r4" in p or "r5" in p for p in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicates_match_brute_force(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(pairs.near_duplicate_reviews(spark, d), d, pairs.NEAR_DUPLICATE_REVIEWS_SQL)
