@@ -35,3 +35,22 @@ SELECT v.id AS user_id,
   (SELECT count(*) FROM e WHERE e.src = v.id AND e.dst NOT IN (SELECT id FROM v))::BIGINT AS unknown
 FROM v
 """
+
+# Reference SQL (DuckDB) for communities: every vertex's reachable set by
+# recursion over undirected edges, then its smallest member.  Quadratic in a
+# component's size, so meant for small test tables only.
+FRIEND_COMPONENTS_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT user_id AS id FROM reviewers),
+e AS (
+  SELECT DISTINCT user_id AS src, f AS dst
+  FROM (SELECT user_id, unnest(friends) AS f FROM reviewers)
+  WHERE f IS NOT NULL AND f <> user_id AND f IN (SELECT id FROM v)
+),
+u AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+reach(id, other) AS (
+  SELECT id, id FROM v
+  UNION
+  SELECT r.id, u.dst FROM reach r JOIN u ON u.src = r.other
+)
+SELECT id AS user_id, min(other) AS component FROM reach GROUP BY id
+"""

@@ -29,6 +29,12 @@ def test_degrees_match_reference_sql(spark, data_root, folder):
     assert_same(GP.friend_degrees(spark, d), d, GP.FRIEND_DEGREES_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_match_reference_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(GP.friend_components(spark, d), d, GP.FRIEND_COMPONENTS_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_components_match_union_find(spark, data_root, folder):
     d = f"{data_root}/{folder}"
