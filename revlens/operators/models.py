@@ -6,8 +6,9 @@ from a range-partitioned numbering, so no task sorts the whole table.
 
 ``stars_from_text`` hashes each text's terms into a fixed-width vector
 (no vocabulary on the driver), weighs them by inverse document frequency
-and fits a regularised linear regression; predictions are clipped to the
-star range.
+and fits a regularised linear regression with a near-absolute (Huber)
+loss, since predictions are judged by absolute error; predictions are
+clipped to the star range.
 
 ``rating_matrix`` predicts a reviewer's stars for a business as the
 training mean plus a business offset and a reviewer offset (both shrunk
@@ -52,8 +53,10 @@ def stars_from_text(current: DataFrame, num_features: int = 1 << 18, reg: float
             RegexTokenizer(inputCol="text", outputCol="terms", pattern=r"\p{L}+", gaps=False, toLowercase=True),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            # Scored by absolute error, so fit a Huber loss at its smallest
+            # threshold: nearly absolute loss, still smooth for L-BFGS.
             LinearRegression(featuresCol="features", labelCol="stars", regParam=reg, elasticNetParam=0.0,
-                             maxIter=50),
+                             loss="huber", epsilon=1.01, maxIter=50),
         ]
     )
     train = rows.where((F.col("split") == "train") & F.col("stars").isNotNull())
