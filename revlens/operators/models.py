@@ -45,8 +45,13 @@ def split_by_id(rows: DataFrame, train_share: float = 0.8, key: str = "review_id
     ).drop("__pos")
 
 
-def stars_from_text(current: DataFrame, num_features: int = 1 << 18, reg: float = 0.1) -> DataFrame:
-    """``(review_id, predicted, split)`` for every current review with text."""
+def stars_from_text(current: DataFrame, num_features: int = 1 << 16, reg: float = 0.1) -> DataFrame:
+    """``(review_id, predicted, split)`` for every current review with text.
+
+    ``num_features`` hash buckets keep every task's gradient and document
+    frequency arrays small (64k doubles); IDF weights already put the
+    features on a common scale, so no per-feature standardisation pass runs.
+    """
     rows = split_by_id(current.where(F.col("text").isNotNull()).select("review_id", "text", "stars"))
     pipeline = Pipeline(
         stages=[
@@ -56,7 +61,7 @@ def stars_from_text(current: DataFrame, num_features: int = 1 << 18, reg: float
             # Scored by absolute error, so fit a Huber loss at its smallest
             # threshold: nearly absolute loss, still smooth for L-BFGS.
             LinearRegression(featuresCol="features", labelCol="stars", regParam=reg, elasticNetParam=0.0,
-                             loss="huber", epsilon=1.01, maxIter=50),
+                             loss="huber", epsilon=1.01, maxIter=50, standardization=False),
         ]
     )
     train = rows.where((F.col("split") == "train") & F.col("stars").isNotNull())
