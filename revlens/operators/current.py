@@ -73,7 +73,7 @@ def upsert_current(
         merged_input = incoming
     merged = latest_per_key(merged_input)
     staging = scratch_path(spark, "upsert-staging")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    merged.write.partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

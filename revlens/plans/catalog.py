@@ -134,23 +134,25 @@ def genre_rules(
 def catalogue_report(books_lines: DataFrame, out_dir: str) -> DataFrame:
     """The catalogue job end to end, writing its tables under ``out_dir``.
 
-    The lines are tokenised and validated once; the parsed books are written
-    to ``out_dir/books`` (invalid lines to ``out_dir/quarantine``) and every
-    later step reads that table.  It writes the distinct genres, the genre
-    ranking and the ISBN index, and returns the ranking ``(genre,
-    book_count)`` ordered by count descending, then genre.
+    The lines are tokenised and validated once and written to
+    ``out_dir/classified`` (partitioned by the rejection reason, null for
+    valid books); every later step reads that table.  It writes the
+    quarantine, the distinct genres, the genre ranking and the ISBN index,
+    and returns the ranking ``(genre, book_count)`` ordered by count
+    descending, then genre.  ``out_dir`` must not exist yet: nothing is
+    overwritten.
     """
     spark = books_lines.sparkSession
     classified = book_source.classify_lines(books_lines)
-    classified.write.mode("overwrite").partitionBy("reason").parquet(f"{out_dir}/classified")
+    classified.write.partitionBy("reason").parquet(f"{out_dir}/classified")
     stored = spark.read.parquet(f"{out_dir}/classified")
     books = stored.where(F.col("reason").isNull()).select(*book_source.BOOK_COLUMNS)
-    stored.where(F.col("reason").isNotNull()).select("value", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/quarantine")
-    genres.distinct_genres(books).write.mode("overwrite").parquet(f"{out_dir}/genres")
-    genres.rank_by_count(books).write.mode("overwrite").parquet(f"{out_dir}/genre_ranking")
-    genres.genre_isbn_index(books).write.mode("overwrite").parquet(f"{out_dir}/genre_index")
+    stored.where(F.col("reason").isNotNull()).select("value", "reason").write.parquet(
+        f"{out_dir}/quarantine"
+    )
+    genres.distinct_genres(books).write.parquet(f"{out_dir}/genres")
+    genres.rank_by_count(books).write.parquet(f"{out_dir}/genre_ranking")
+    genres.genre_isbn_index(books).write.parquet(f"{out_dir}/genre_index")
     return spark.read.parquet(f"{out_dir}/genre_ranking").orderBy(
         F.col("book_count").desc(), F.col("genre").asc()
     )

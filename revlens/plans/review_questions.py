@@ -148,7 +148,7 @@ def review_questions(
     counts = []
     for (question, api_name), df in answers.items():
         path = f"{out_dir}/{question}_{api_name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         counts.append((question, api_name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "question string, api string, rows long")
 

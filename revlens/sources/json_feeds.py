@@ -100,5 +100,5 @@ def quarantined_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a loaded feed as a Parquet table and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
