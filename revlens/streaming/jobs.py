@@ -264,8 +264,12 @@ def influencer_alerts(
     State per business is at most ``threshold - 1`` review ids, then a flag.
     """
     ids = influencer_ids.select("user_id").distinct()
+    # Only influencer rows reach the Python step, and exact repeat
+    # deliveries are dropped before it, in the JVM.
     alerts = (
         feed.join(ids, "user_id")
+        .withWatermark("ingested_at", "1 hour")
+        .dropDuplicates(["review_id", "ingested_at"])
         .withColumn("ingested_us", F.unix_micros("ingested_at"))
         .groupBy("business_id")
         .applyInPandasWithState(
