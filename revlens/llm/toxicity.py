@@ -149,15 +149,16 @@ def fit(
     text_col: str = "text",
     label_col: str = "toxic",
     most_labels: int = 20_000,
-    least_support: int = 5,
-    least_share: float = 0.5,
+    least_share: float = 0.9,
 ) -> tuple[CharModel, dict[str, float]]:
     """The character model and the weight of every telling feature.
 
     Learns from at most ``most_labels`` labelled texts, those whose ids hash
-    lowest; rows with a null id, text or label take no part.  A feature must
-    occur in ``least_support`` toxic texts, and its weight, the smoothed share
-    of toxic texts among those that hold it, must reach ``least_share``.
+    lowest; rows with a null id, text or label take no part.  The weight of a
+    feature is the smoothed share of toxic texts among those that hold it.  The
+    share must reach ``least_share`` (rare words of repeated texts often reach
+    less), and the feature must favour toxic texts more clearly than any of as
+    many features would by chance.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -169,16 +170,28 @@ def fit(
     def in_texts(texts: list[str]) -> Counter:
         return Counter(f for t in texts for f in features(held.value.restore(t)))
 
-    toxic = _counted(sample.where("label = 1"), in_texts).where(F.col("n") >= least_support)
-    support = {r["what"]: r["n"] for r in toxic.collect()}
+    total, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < positive < total:
+        return model, {}
+    base = positive / total
+    toxic = _counted(sample.where("label = 1"), in_texts)
+    # Of m features, none should reach log(20 m) nats by chance in 19 of 20 samples.
+    evidence = math.log(20 * max(1, toxic.count()))
+    support = {r["what"]: r["n"] for r in toxic.where(F.col("n") * -math.log(base) >= evidence).collect()}
     wanted = spark.sparkContext.broadcast(set(support))
 
     def in_clean(texts: list[str]) -> Counter:
         return Counter(f for t in texts for f in features(held.value.restore(t)) & wanted.value)
 
     clean = {r["what"]: r["n"] for r in _counted(sample.where("label = 0"), in_clean).collect()}
-    weights = {f: n / (n + clean.get(f, 0) + 1.0) for f, n in support.items()}
-    return model, {f: w for f, w in weights.items() if w >= least_share}
+    weights = {}
+    for feature, n in support.items():
+        others = clean.get(feature, 0)
+        share = n / (n + others)
+        gained = n * math.log(share / base) + (others * math.log((1 - share) / (1 - base)) if others else 0.0)
+        if share >= least_share and gained >= evidence:
+            weights[feature] = n / (n + others + 1.0)
+    return model, weights
 
 
 def score_toxicity(docs: DataFrame, model: CharModel, weights: dict[str, float], text_col: str = "text") -> DataFrame:
