@@ -23,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType
 
 from revlens.llm.columns import add_from_text, labelled_sample
+from revlens.llm.shingles import shingle_sets
 from revlens.session import checkpoint_root
 
 #: What a character may stand for, besides itself.
@@ -142,6 +143,17 @@ def char_counts(texts: Iterable[str]) -> Counter:
     return runs
 
 
+def one_of_similar(texts: DataFrame) -> DataFrame:
+    """Drop texts whose lowest or highest shingle another text has: copies are no further evidence."""
+
+    def ends(texts: list[str | None]) -> list[np.ndarray]:
+        sets = [s.view(np.int64) for s in shingle_sets(texts)]
+        return [np.array([s[i] if len(s) else 0 for s in sets], dtype=np.int64) for i in (0, -1)]
+
+    marked = add_from_text(texts, "text", {"lowest": LongType(), "highest": LongType()}, ends)
+    return marked.dropDuplicates(["lowest"]).dropDuplicates(["highest"]).drop("lowest", "highest")
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -149,12 +161,13 @@ def fit(
     text_col: str = "text",
     label_col: str = "toxic",
     most_labels: int = 20_000,
-    least_share: float = 0.9,
+    least_share: float = 0.95,
 ) -> tuple[CharModel, dict[str, float]]:
     """The character model and the weight of every telling feature.
 
     Learns from at most ``most_labels`` labelled texts, those whose ids hash
-    lowest; rows with a null id, text or label take no part.  The weight of a
+    lowest; rows with a null id, text or label take no part, and of similar
+    texts one does.  The weight of a
     feature is the smoothed share of toxic texts among those that hold it.  The
     share must reach ``least_share`` (rare words of repeated texts often reach
     less), and the feature must favour toxic texts more clearly than any of as
@@ -162,7 +175,7 @@ def fit(
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sample = labelled_sample(docs, labels, id_col, text_col, label_col, most_labels).checkpoint()
+    sample = one_of_similar(labelled_sample(docs, labels, id_col, text_col, label_col, most_labels)).checkpoint()
     # At most 28**4 different runs: letters of a-z and two edges.
     model = CharModel({r["what"]: r["n"] for r in _counted(sample, char_counts).collect()})
     held = spark.sparkContext.broadcast(model)
@@ -191,6 +204,12 @@ def fit(
         gained = n * math.log(share / base) + (others * math.log((1 - share) / (1 - base)) if others else 0.0)
         if share >= least_share and gained >= evidence:
             weights[feature] = n / (n + others + 1.0)
+    # A beginning that owes its toxic texts to one longer beginning or word only adds mistakes.
+    for feature in sorted(weights):
+        for k in PREFIXES:
+            shorter = feature[:k] + "-"
+            if k < len(feature.rstrip("-")) and support[feature] >= 0.9 * support.get(shorter, math.inf) and weights[feature] > weights.get(shorter, 1.0):
+                del weights[shorter]
     return model, weights
 
 
