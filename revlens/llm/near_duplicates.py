@@ -41,6 +41,8 @@ TOKENS, SKETCH = 32, 128
 LOOSE = 0.55
 LEAF_SETS = 4096
 PART_SETS, PART_SHINGLES = 1024, 2_000_000
+#: A list of parts with at most this many rows of two numbers is sent to every task.
+SHIPPED_ROWS = 500_000
 _FACTORS = np.random.default_rng(75).integers(1, 2**63, size=SKETCH, dtype=np.uint64) | np.uint64(1)
 
 
@@ -239,8 +241,11 @@ def _linked(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         yield from _edges(groups_in_order(batches), roots)
 
+    cells = cells.checkpoint()
+    if cells.count() <= SHIPPED_ROWS:
+        cells = F.broadcast(cells)
     return (
-        cells.join(sets, "id")
+        sets.join(cells, "id")
         .select("cell", "id", "shingles")
         .repartition("cell")
         .sortWithinPartitions("cell", "id")
@@ -321,7 +326,7 @@ def near_duplicates(
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     clusters = connected_components(ends, edges).withColumnRenamed("component", "cluster")
     members = clusters.join(copies.groupBy("id").agg(F.max("n").alias("n")), "id").select("id", "n", "cluster").checkpoint()
-    sets = _full_sets(texts, members).join(members.select("id"), "id", "left_semi").checkpoint()
+    sets = _full_sets(texts, members).checkpoint()
     linked = _exact_components(members, sets, percent, part_sets)
     # Copies and near copies only: most texts need neither table.
     first = copies.where("copies > 1").select("set_key", F.col("id").alias("first")).checkpoint()
