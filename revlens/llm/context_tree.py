@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.language_id import merge_counts
+from revlens.llm.counting import running_counts
 from revlens.session import checkpoint_root
 
 DEPTH = 5
@@ -76,27 +76,19 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
 def count_runs(docs: DataFrame, text_col: str, training_col: str) -> DataFrame:
     """``(code, n)``: every run of bytes in ``docs``, and how often the training texts hold it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             training = np.array(batch.column(1).to_pylist(), dtype=bool)
             for at, texts in _pieces(batch.column(0).to_pylist()):
                 found, begins = byte_runs(texts)
                 learned = np.repeat(training[at : at + len(texts)], np.diff(begins))
                 for part, counted in ((found[learned], True), (found[~learned], False)):
-                    new, n = np.unique(part, return_counts=True)
-                    codes.append(new)
-                    counts.append(n * counted)
-                if sum(map(len, codes)) > TABLE_ROWS:  # summed up at times, to bound memory
-                    merged, n = merge_counts(codes, counts)
-                    codes, counts = [merged], [n]
-                    if len(merged) > TABLE_ROWS // 2:
-                        yield pa.RecordBatch.from_pydict({"code": merged, "n": n})
-                        codes, counts = [], []
-        if codes:
-            merged, n = merge_counts(codes, counts)
-            yield pa.RecordBatch.from_pydict({"code": merged, "n": n})
+                    runs, n = np.unique(part, return_counts=True)
+                    yield runs, n * counted
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n in running_counts(pieces(batches)):
+            yield pa.RecordBatch.from_pydict({"code": codes, "n": n})
 
     rows = docs.select(text_col, F.col(training_col).cast("boolean").alias("training"))
     return rows.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))

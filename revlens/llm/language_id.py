@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from revlens.functions.ranking import top_k_per_group
 from revlens.llm.columns import add_from_text
+from revlens.llm.counting import merge_counts
 
 PROFILE_LENGTH = 300
 PIECE = 1 << 20
@@ -57,12 +58,6 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return codes, counts
 
 
-def merge_counts(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum counts over equal codes."""
-    every, where = np.unique(np.concatenate(codes), return_inverse=True)
-    return every, np.bincount(where, np.concatenate(counts), len(every)).astype(np.int64)
-
-
 def language_profiles(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", length: int = PROFILE_LENGTH
 ) -> DataFrame:

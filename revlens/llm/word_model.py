@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm import context_tree
+from revlens.llm.counting import running_counts
 from revlens.llm.shingles import blocks, word_hashes
 from revlens.session import checkpoint_root
 
@@ -29,20 +30,9 @@ def word_counts(texts: DataFrame, text_col: str) -> DataFrame:
     """``(word, n)``: occurrences of every word, by its 64-bit hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for _, block in blocks(batch.column(0).to_pylist()):
-                held.append(word_hashes(block)[0])
-                size += len(held[-1])
-                if size > 4_000_000:  # summed up at times, to bound memory
-                    yield summed(held)
-                    held, size = [], 0
-        if held:
-            yield summed(held)
-
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        words, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": n})
+        blocks_of_words = (word_hashes(block)[0] for b in batches for _, block in blocks(b.column(0).to_pylist()))
+        for words, n in running_counts(np.unique(w, return_counts=True) for w in blocks_of_words):
+            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": n})
 
     return texts.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
