@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.session import checkpoint_root
+from revlens.session import checkpoint_root, stored
 
 
 def top_k_per_group(
@@ -79,7 +79,8 @@ def dense_rank_desc(
 ) -> DataFrame:
     """Add the dense rank of ``value_col`` descending (nulls last, sharing one rank)."""
     spark = df.sparkSession
-    checkpoint_root(spark)
+    # Both uses below must see the same values, to the last bit of a mean.
+    df = stored(df)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     value = F.col(value_col)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.time import utc_month_number, utc_year
+from revlens.session import stored
 
 
 def reviews_enriched(businesses: DataFrame, users: DataFrame, current: DataFrame) -> DataFrame:
@@ -21,8 +22,8 @@ def reviews_enriched(businesses: DataFrame, users: DataFrame, current: DataFrame
     u = users.groupBy("user_id").agg(F.min("name").alias("reviewer_name"))
     return (
         current.select("review_id", "business_id", "user_id", "stars", "date")
-        .join(b, "business_id", "left")
-        .join(u, "user_id", "left")
+        .join(stored(b), "business_id", "left")
+        .join(stored(u), "user_id", "left")
         .select(
             "review_id", "business_id", "business_name", "city", "user_id",
             "reviewer_name", "stars", "date",
@@ -43,12 +44,12 @@ def export_by_month(spark: SparkSession, current: DataFrame, out_dir: str) -> Da
     Only the (year, month) partitions present in the input are replaced
     (dynamic partition overwrite); other months stay untouched, and a rerun
     with the same input leaves the folder unchanged.  Returns the folder's
-    contents read back.  Rows are not shuffled by month first: each task
-    writes its own rows of every month, so a busy month is spread over
-    all tasks instead of landing in one.
+    contents read back.  Rows are rebalanced by month first, which writes few
+    files per month and splits a busy month over several tasks.
     """
     (
         with_year_month(current)
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.time import hours_between, utc_month
+from revlens.session import stored
 
 
 def orphan_reviews(businesses: DataFrame, users: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -21,8 +22,8 @@ def orphan_reviews(businesses: DataFrame, users: DataFrame, reviews: DataFrame)
     ``unknown_business``, ``missing_user`` or ``unknown_user``, the first
     that applies.  Repeated rows stay.
     """
-    known_b = businesses.select("business_id").distinct().withColumn("__kb", F.lit(True))
-    known_u = users.select("user_id").distinct().withColumn("__ku", F.lit(True))
+    known_b = stored(businesses.select("business_id").distinct()).withColumn("__kb", F.lit(True))
+    known_u = stored(users.select("user_id").distinct()).withColumn("__ku", F.lit(True))
     flagged = (
         reviews.select("review_id", "ingested_at", "business_id", "user_id")
         .join(known_b, "business_id", "left")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions import components
 from revlens.session import checkpoint_root
 
 
@@ -92,47 +93,14 @@ def friend_degrees(users: DataFrame) -> DataFrame:
 def connected_components(users: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(user_id, component)``: the smallest user_id of each vertex's connected component.
 
-    Edges are undirected here.  Every round each vertex takes the smallest
-    label among itself and its neighbours, then jumps to the label of that
-    label (pointer jumping), which shortens long chains quickly.  Labels
-    only decrease and always name a vertex of the same component, so the
-    fixed point is the component minimum.
+    Edges are undirected here.
     """
-    checkpoint_root(users.sparkSession)
-    directed = known_edges(users)
-    edges = (
-        directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = vertices(users).select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        from_neighbours = (
-            edges.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("nl"))
-        )
-        stepped = labels.join(from_neighbours, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("m")
-        )
-        jumped = stepped.join(
-            stepped.select(F.col("id").alias("m"), F.col("m").alias("mm")), "m", "left"
-        ).select("id", F.least("m", F.coalesce("mm", "m")).alias("label"))
-        new_labels = jumped.checkpoint(eager=True)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels.select(F.col("id").alias("user_id"), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    found = components.connected_components(vertices(users), known_edges(users), max_rounds)
+    return found.select(F.col("id").alias("user_id"), "component")
 
 
 def pagerank(
-    users: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500
+    users: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500
 ) -> DataFrame:
     """``(user_id, rank)``: PageRank of the directed friendship graph.
 

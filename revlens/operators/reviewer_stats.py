@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.time import utc_day, utc_year
+from revlens.session import stored
 
 
 def reviewer_activity_span(current: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def reviewer_rating_bias(current: DataFrame) -> DataFrame:
     business_mean = rated.groupBy("business_id").agg(F.avg("stars").alias("__bmean"))
     return (
         rated.where(F.col("user_id").isNotNull())
-        .join(business_mean, "business_id")
+        .join(stored(business_mean), "business_id")
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("rated"),

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.session import stored
+
 
 def total_reviews(businesses: DataFrame) -> DataFrame:
     """One row ``(total_reviews)``: the sum of stored review counts, nulls skipped."""
@@ -58,7 +60,7 @@ def _influencer_reviews_per_business(reviews: DataFrame, influencer_ids: DataFra
     weights = influencer_ids.groupBy("user_id").agg(F.count(F.lit(1)).alias("__w"))
     return (
         reviews.select("business_id", "user_id", "review_id")
-        .join(weights, "user_id")
+        .join(stored(weights), "user_id")
         .groupBy("business_id")
         .agg(F.sum(F.when(F.col("review_id").isNotNull(), F.col("__w")).otherwise(0)).alias("n"))
     )
@@ -121,7 +123,7 @@ def famous_businesses_by_users(
     many reviews they wrote.  ``name`` is one of the business's non-null names.
     """
     ids = users.where(F.col("review_count") > review_count_over).select("user_id").distinct()
-    pairs = reviews.select("business_id", "user_id").join(ids, "user_id").distinct()
+    pairs = reviews.select("business_id", "user_id").join(stored(ids), "user_id").distinct()
     counted = (
         pairs.groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("influencer_count"))

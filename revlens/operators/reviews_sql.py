@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from revlens.session import stored
+
 # Sum of stored review counts over all business rows; null when none is known.
 TOTAL_REVIEWS = "SELECT CAST(sum(review_count) AS BIGINT) AS total_reviews FROM {businesses}"
 
@@ -28,13 +30,11 @@ WHERE stars = :stars AND review_count > :threshold
 INFLUENCERS = "SELECT user_id FROM {users} WHERE review_count > :more_than"
 
 # Influencer reviews per business: influencer rows weigh their user's reviews.
+INFLUENCER_WEIGHTS = "SELECT user_id, count(*) AS w FROM {influencers} GROUP BY user_id"
 _INFLUENCER_REVIEWS = """
-WITH weights AS (
-  SELECT user_id, count(*) AS w FROM {influencers} GROUP BY user_id
-),
-per_business AS (
+WITH per_business AS (
   SELECT r.business_id, sum(CASE WHEN r.review_id IS NOT NULL THEN w.w ELSE 0 END) AS n
-  FROM {reviews} r JOIN weights w ON r.user_id = w.user_id
+  FROM {reviews} r JOIN {weights} w ON r.user_id = w.user_id
   GROUP BY r.business_id
 ),
 names AS (
@@ -95,12 +95,13 @@ def famous_businesses(
     if per not in ("business", "name"):
         raise ValueError("per must be 'business' or 'name'")
     text = FAMOUS_BUSINESSES if per == "business" else FAMOUS_BUSINESS_NAMES
-    return businesses.sparkSession.sql(
+    spark = businesses.sparkSession
+    return spark.sql(
         text,
         args={"more_than": int(more_than)},
         businesses=businesses,
         reviews=reviews,
-        influencers=influencer_ids,
+        weights=stored(spark.sql(INFLUENCER_WEIGHTS, influencers=influencer_ids)),
     )
 
 

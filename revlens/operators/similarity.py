@@ -193,7 +193,7 @@ def near_duplicate_reviews(
     # Reviews with identical term sequences are copies of each other: similarity 1.
     same = (
         ids_a.join(ids_b, (F.col("ka") == F.col("kb")) & (F.col("ka2") == F.col("kb2")))
-        .where(F.col("ra") != F.col("rb"))
+        .where(F.col("ra") < F.col("rb"))
         .select("ra", "rb", F.lit(1.0).alias("similarity"))
     )
     pairs = across.unionByName(same)
@@ -201,4 +201,4 @@ def near_duplicate_reviews(
         F.least("ra", "rb").alias("review_a"),
         F.greatest("ra", "rb").alias("review_b"),
         "similarity",
-    ).distinct()
+    )

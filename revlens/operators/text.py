@@ -15,7 +15,7 @@ _LETTER_RUN = r"\p{L}+"
 
 def terms(text: Column) -> Column:
     """The terms of a text, in order, as ``array<string>``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_LETTER_RUN), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(_LETTER_RUN), 0), F.lower)
 
 
 def trim_unicode(text: Column) -> Column:
@@ -26,17 +26,16 @@ def trim_unicode(text: Column) -> Column:
 def review_text_terms(current: DataFrame) -> DataFrame:
     """``(term, reviews, occurrences)``: reviews using each term and its total count.
 
-    Two keyed counts, each combined map-side, joined on the vocabulary:
-    one over every occurrence, one over each review's distinct terms.
+    The terms of a review are sorted, so that the first of each run of equal
+    ones marks the review once, and one grouped count does both sums.
     """
-    tokens = current.where(F.col("text").isNotNull()).select(terms(F.col("text")).alias("t"))
-    occurrences = tokens.select(F.explode("t").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    reviews = tokens.select(F.explode(F.array_distinct("t")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("reviews")
+    ordered = current.where(F.col("text").isNotNull()).select(F.array_sort(terms(F.col("text"))).alias("t"))
+    marked = F.transform("t", lambda term, i: F.struct(term.alias("term"), (~term.eqNullSafe(F.get("t", i - 1))).alias("first")))
+    return (
+        ordered.select(F.inline(marked))
+        .groupBy("term")
+        .agg(F.count_if("first").alias("reviews"), F.count(F.lit(1)).alias("occurrences"))
     )
-    return reviews.join(occurrences, "term").select("term", "reviews", "occurrences")
 
 
 def review_length_by_stars(current: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import book_stats, genres, itemsets
-from revlens.session import scratch_path
+from revlens.session import scratch_path, stored
 from revlens.sources import books as book_source
 from revlens.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def genre_rules(
     min_confidence: float = 0.5,
     max_size: int = 4,
 ) -> DataFrame:
-    books = _books(spark, data_dir).select("genres").checkpoint(eager=True)
+    books = stored(_books(spark, data_dir).select("genres"))
     sets = itemsets.frequent_genre_sets(books, min_support, max_size).checkpoint(eager=True)
     return itemsets.genre_rules(sets, books.count(), min_confidence)
 

@@ -381,7 +381,7 @@ GROUP BY stars
 """
 
 REVIEW_TEXT_TERMS_SQL = CURRENT_REVIEWS_CTE + r"""
-, t AS (SELECT review_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS term
+, t AS (SELECT review_id, lower(unnest(regexp_extract_all(text, '\p{L}+'))) AS term
         FROM cur WHERE text IS NOT NULL)
 SELECT term, count(DISTINCT review_id)::BIGINT AS reviews, count(*)::BIGINT AS occurrences
 FROM t GROUP BY term

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for a job's own tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The frame, computed once and read back from the checkpoint folder.
+
+    A table reduced to one row per id is already partitioned by that id, and a
+    join with it cannot be split where one id is hot.  Read back, it is
+    shuffled for the join like the other side, and adaptive execution can
+    split the hot partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

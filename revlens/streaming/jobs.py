@@ -5,8 +5,8 @@ review_id, it remembers the newest ``ingested_at`` seen (and that version's
 stars) and turns each delivery into a change record: a new review, a later
 version replacing an earlier one (with the change in stars), or nothing at
 all for an exact repeat.  Its state lives in Spark's checkpointed state
-store and expires ``horizon`` after the last version, which bounds state by
-how late versions may arrive.  Each micro-batch's change records are folded
+store, a few numbers per review, and never expires: an edit may come years
+after the review, and a delivery may come in any file.  Each micro-batch's change records are folded
 into per-key partial sums written under the batch id (a replayed batch
 overwrites its own partials), and the live per-business, per-reviewer or
 per-day tables are sums over those partials.
@@ -32,18 +32,17 @@ from revlens.streaming.feed import run_available
 
 _DAY_US = 86_400_000_000
 
-CHANGE_SCHEMA = (
-    "review_id string, user_id string, business_id string, date timestamp, "
-    "ingested_at timestamp, stars double, new_review int, d_stars double, d_rated int"
+# Times pass through Python as microseconds: in the session's time zone, an
+# hour that the clocks repeat would be ambiguous.
+_CHANGE_SCHEMA = (
+    "review_id string, user_id string, business_id string, date_us long, "
+    "ingested_us long, stars double, new_review int, d_stars double, d_rated int"
 )
 _TRACKER_STATE = "last_us long, stars double, rated int"
 
 
-def _tracker(horizon_us: int):
+def _tracker():
     def track(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(frames), ignore_index=True).sort_values("ingested_us", kind="stable")
         if state.exists:
             last_us, last_stars, last_rated = state.get
@@ -58,41 +57,37 @@ def _tracker(horizon_us: int):
             stars = float(r.stars) if rated else 0.0
             new = 1 if last_us is None else 0
             out.append(
-                (r.review_id, r.user_id, r.business_id, r.date, r.ingested_at,
+                (r.review_id, r.user_id, r.business_id, r.date_us, us,
                  stars if rated else None, new, stars - last_stars, rated - last_rated)
             )
             last_us, last_stars, last_rated = us, stars, rated
         if last_us is not None:
             state.update((last_us, last_stars, last_rated))
-            state.setTimeoutTimestamp(last_us // 1000 + horizon_us // 1000)
         if out:
             yield pd.DataFrame(
                 out,
-                columns=["review_id", "user_id", "business_id", "date", "ingested_at", "stars",
+                columns=["review_id", "user_id", "business_id", "date_us", "ingested_us", "stars",
                          "new_review", "d_stars", "d_rated"],
             )
 
     return track
 
 
-def track_versions(feed: DataFrame, horizon_days: int = 90) -> DataFrame:
+def track_versions(feed: DataFrame) -> DataFrame:
     """Change records of a review stream (see module docstring), in append mode."""
     # Exact repeats share (review_id, ingested_at); dropping them first, in a
     # JVM aggregation that combines map-side, keeps a review delivered many
     # times over from becoming one large group in Python.
-    return (
-        feed.withColumn("ingested_us", F.unix_micros("ingested_at"))
-        .withWatermark("ingested_at", "1 hour")
-        .dropDuplicates(["review_id", "ingested_at"])
+    changes = (
+        feed.withColumn("date_us", F.unix_micros("date"))
+        .withColumn("ingested_us", F.unix_micros("ingested_at"))
+        .drop("date", "ingested_at")
+        .dropDuplicates(["review_id", "ingested_us"])
         .groupBy("review_id")
-        .applyInPandasWithState(
-            _tracker(horizon_days * _DAY_US),
-            CHANGE_SCHEMA,
-            _TRACKER_STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        .applyInPandasWithState(_tracker(), _CHANGE_SCHEMA, _TRACKER_STATE, "append", GroupStateTimeout.NoTimeout)
     )
+    times = {"date": F.timestamp_micros("date_us"), "ingested_at": F.timestamp_micros("ingested_us")}
+    return changes.withColumns(times).drop("date_us", "ingested_us")
 
 
 def _run_to_files(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -103,7 +98,7 @@ def _run_to_files(stream: DataFrame, out_dir: str) -> DataFrame:
 
 def ingest_reviews(feed: DataFrame, out_dir: str) -> DataFrame:
     """Append every distinct (review_id, ingested_at) delivery exactly once; later versions stay."""
-    deduped = feed.withWatermark("ingested_at", "1 day").dropDuplicates(["review_id", "ingested_at"])
+    deduped = feed.dropDuplicates(["review_id", "ingested_at"])
     return _run_to_files(deduped, out_dir)
 
 
@@ -225,14 +220,13 @@ def daily_reviews_table(partials: DataFrame) -> DataFrame:
 def daily_reviews(feed: DataFrame, out_dir: str, late_days: int = 7) -> DataFrame:
     """Reviews per business and day as they arrive, ignoring rows over ``late_days`` late.
 
-    A review's versions share its day, so the tracker's state only has to
-    outlive the lateness limit; it expires a day after that.
+    Lateness is judged row by row, whatever order the rows arrive in.
     """
-    changes = track_versions(on_time(feed, late_days), horizon_days=late_days + 2)
+    changes = track_versions(on_time(feed, late_days))
     return daily_reviews_table(_run_to_partials(changes, out_dir, daily_reviews_partial, _DAILY_PARTIAL))
 
 
-ALERT_SCHEMA = "business_id string, alert_at timestamp"
+_ALERT_SCHEMA = "business_id string, alert_us long"
 _ALERT_STATE = "alerted boolean, seen string"
 
 
@@ -249,7 +243,7 @@ def _alerter(threshold: int):
             ids.append(r.review_id)
             if len(ids) >= threshold:
                 state.update((True, ""))
-                yield pd.DataFrame({"business_id": [key[0]], "alert_at": [r.ingested_at]})
+                yield pd.DataFrame({"business_id": [key[0]], "alert_us": [r.ingested_us]})
                 return
         state.update((False, "\n".join(ids)))
 
@@ -268,15 +262,14 @@ def influencer_alerts(
     # deliveries are dropped before it, in the JVM.
     alerts = (
         feed.join(ids, "user_id")
-        .withWatermark("ingested_at", "1 hour")
-        .dropDuplicates(["review_id", "ingested_at"])
-        .withColumn("ingested_us", F.unix_micros("ingested_at"))
+        .select("business_id", "review_id", F.unix_micros("ingested_at").alias("ingested_us"))
+        .dropDuplicates(["review_id", "ingested_us"])
         .groupBy("business_id")
         .applyInPandasWithState(
-            _alerter(threshold), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
+            _alerter(threshold), _ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
         )
     )
-    return _run_to_files(alerts, out_dir)
+    return _run_to_files(alerts.select("business_id", F.timestamp_micros("alert_us").alias("alert_at")), out_dir)
 
 
 def trending_businesses(feed: DataFrame, out_dir: str, k: int = 3) -> DataFrame:

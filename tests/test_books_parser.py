@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 
 import pytest
 from hypothesis import given, settings
@@ -61,9 +60,15 @@ def test_invalid_lines_dropped_and_quarantined(spark):
     assert got == set(BAD.items())
 
 
-def reference_split(line: str) -> list[str]:
-    """The field rule stated directly: split at commas followed by an even number of quotes."""
-    return re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', line)
+def split_by_counting(line: str) -> list[str]:
+    """Split at each comma that an even number of quotes follows."""
+    fields = [""]
+    for i, char in enumerate(line):
+        if char == "," and line.count('"', i) % 2 == 0:
+            fields.append("")
+        else:
+            fields[-1] += char
+    return fields
 
 
 @settings(max_examples=300, deadline=None)
@@ -71,7 +76,7 @@ def reference_split(line: str) -> list[str]:
 def test_split_matches_rule(spark, samples):
     df = lines(spark, samples).select("value", B.split_fields(B.F.col("value")).alias("f"))
     for r in df.collect():
-        assert r.f == reference_split(r.value), r.value
+        assert r.f == split_by_counting(r.value), r.value
 
 
 def test_tokeniser_runs_in_one_plan_node(spark):
