@@ -36,7 +36,7 @@ from revlens.llm.shingles import shingle_sets
 from revlens.session import checkpoint_root
 
 TREES, BRANCHES, LEVELS = 16, 2, 6
-#: Minwise tokens for paths, and 16-bit ones for estimates, the first of them the same.
+#: Minwise tokens for paths, and their lowest bytes for estimates: unlike tokens agree once in 256 times.
 TOKENS, SKETCH = 32, 128
 LOOSE = 0.55
 LEAF_SETS = 4096
@@ -63,7 +63,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             made["n"].append(len(shingles))
             made["set_key"].append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             made["tokens"].append(None if low is None else low[:TOKENS].tobytes())
-            made["sketch"].append(None if low is None else low.astype(np.uint16).tobytes())
+            made["sketch"].append(None if low is None else low.astype(np.uint8).tobytes())
         kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(v, k) for v, k in zip(made.values(), kinds))], names=["id", *made]
@@ -129,7 +129,7 @@ def _edges(groups: Iterator[pa.Table], roots: Callable[[pa.Table], np.ndarray])
 def _compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def roots(group: pa.Table) -> np.ndarray:
         raw = b"".join(group.column("sketch").to_pylist())
-        return connected_rows(_alike(np.frombuffer(raw, dtype=np.uint16).reshape(-1, SKETCH)))
+        return connected_rows(_alike(np.frombuffer(raw, dtype=np.uint8).reshape(-1, SKETCH)))
 
     yield from _edges(groups_in_order(batches), roots)
 
@@ -216,8 +216,11 @@ def _member_filter(members: DataFrame) -> tuple[int, np.ndarray]:
     return bits, out.ravel()
 
 
-def _full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``(id, shingles)`` for the texts of ``(id, text)`` whose id is in ``members`` (and a few more)."""
+def _packed_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``(id, size, packed)``: compressed texts of ``(id, text)`` whose id is in ``members`` (and a few more).
+
+    A packed text takes less than half the room of its shingle hashes.
+    """
     bits, bitmap = _member_filter(members)
     held = docs.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -225,19 +228,25 @@ def _full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         for batch in batches:
             place = batch.column(2).to_numpy()
             chosen = batch.filter(pa.array((held.value[place // 8] >> (place % 8)) & 1 == 1))
-            sets = [s.tobytes() for s in shingle_sets(chosen.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([chosen.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            raw = [text.encode("utf-8", "replace") if text else b"" for text in chosen.column(1).to_pylist()]
+            packed = pa.array([pa.compress(r, codec="zstd", asbytes=True) for r in raw], pa.binary())
+            yield pa.RecordBatch.from_arrays([chosen.column(0), pa.array(map(len, raw), pa.int64()), packed], names=["id", "size", "packed"])
 
     placed = docs.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(bits)).alias("place"))
-    return placed.mapInArrow(read, "id long, shingles binary")
+    return placed.mapInArrow(read, "id long, size long, packed binary")
+
+
+def _unpacked(sizes: list[int], packed: list[bytes]) -> Iterator[str]:
+    for size, data in zip(sizes, packed):
+        yield pa.decompress(data, decompressed_size=size, codec="zstd", asbytes=True).decode() if size else ""
 
 
-def _linked(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(cells: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``(src, dst)``: exact links that span the components of each cell of ``(cell, id)``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def roots(group: pa.Table) -> np.ndarray:
-            return linked_sets([np.frombuffer(s, dtype=np.uint64) for s in group.column("shingles").to_pylist()], percent)
+            return linked_sets(list(shingle_sets(_unpacked(group.column("size").to_pylist(), group.column("packed").to_pylist()))), percent)
 
         yield from _edges(groups_in_order(batches), roots)
 
@@ -245,8 +254,8 @@ def _linked(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     if cells.count() <= SHIPPED_ROWS:
         cells = F.broadcast(cells)
     return (
-        sets.join(cells, "id")
-        .select("cell", "id", "shingles")
+        texts.join(cells, "id")
+        .select("cell", "id", "size", "packed")
         .repartition("cell")
         .sortWithinPartitions("cell", "id")
         .mapInArrow(compare, "src long, dst long")
@@ -257,7 +266,7 @@ def _parts(docs: Column, shingles: Column, part_sets: int) -> Column:
     return F.ceil(F.greatest(docs / part_sets, shingles / PART_SHINGLES)).cast("int")
 
 
-def _exact_components(clusters: DataFrame, sets: DataFrame, percent: int, part_sets: int) -> DataFrame:
+def _exact_components(clusters: DataFrame, texts: DataFrame, percent: int, part_sets: int) -> DataFrame:
     """``(id, component)`` for ``(id, n, cluster)``: components of the exact links in each cluster."""
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles"))
     parts = sizes.select("cluster", _parts(F.col("docs"), F.col("shingles"), part_sets).alias("parts")).checkpoint()
@@ -266,7 +275,7 @@ def _exact_components(clusters: DataFrame, sets: DataFrame, percent: int, part_s
     own = F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     # The cluster's first text stands in all of its parts and ties them together.
     cells = dealt.select("id", "cluster", F.explode(F.when(F.col("id") == F.col("cluster"), every).otherwise(own)).alias("part"))
-    links = _linked(cells.select(F.xxhash64("cluster", "part").alias("cell"), "id"), sets, percent).checkpoint()
+    links = _linked(cells.select(F.xxhash64("cluster", "part").alias("cell"), "id"), texts, percent).checkpoint()
     found = connected_components(dealt.select("id"), links)
     divided = dealt.where("parts > 1").join(found, "id").checkpoint()
     if divided.isEmpty():
@@ -291,7 +300,7 @@ def _exact_components(clusters: DataFrame, sets: DataFrame, percent: int, part_s
     cells = share.select(
         "id", F.explode(F.when(F.col("minor"), F.concat(among, across_minor)).otherwise(across_main)).alias("cell")
     )
-    more = _linked(cells, sets, percent)
+    more = _linked(cells, texts, percent)
     return connected_components(dealt.select("id"), links.union(more))
 
 
@@ -326,8 +335,8 @@ def near_duplicates(
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     clusters = connected_components(ends, edges).withColumnRenamed("component", "cluster")
     members = clusters.join(copies.groupBy("id").agg(F.max("n").alias("n")), "id").select("id", "n", "cluster").checkpoint()
-    sets = _full_sets(texts, members).checkpoint()
-    linked = _exact_components(members, sets, percent, part_sets)
+    packed = _packed_texts(texts, members).checkpoint()
+    linked = _exact_components(members, packed, percent, part_sets)
     # Copies and near copies only: most texts need neither table.
     first = copies.where("copies > 1").select("set_key", F.col("id").alias("first")).checkpoint()
     placed = sketches.select("id", "n", "set_key").join(first, "set_key", "left").withColumn("first", F.coalesce("first", "id"))
