@@ -41,7 +41,7 @@ TOKENS, SKETCH = 32, 128
 LOOSE = 0.55
 LEAF_SETS = 4096
 PART_SETS, PART_SHINGLES = 1024, 2_000_000
-#: A list of parts with at most this many rows of two numbers is sent to every task.
+#: A table with at most this many rows of two numbers is sent to every task; a larger one is shuffled.
 SHIPPED_ROWS = 500_000
 _FACTORS = np.random.default_rng(75).integers(1, 2**63, size=SKETCH, dtype=np.uint64) | np.uint64(1)
 
@@ -160,6 +160,11 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return connected_rows(100 * shared >= percent * (size[:, None] + size - shared))
 
 
+def _shipped(pairs: DataFrame) -> DataFrame:
+    """``pairs``, read from a checkpoint, marked for broadcast if it is short."""
+    return F.broadcast(pairs) if pairs.count() <= SHIPPED_ROWS else pairs
+
+
 def _node(path: Column, number: Column | int) -> Column:
     """The child of ``path`` that a set reaches by its minwise token of this number."""
     number = F.lit(number) if isinstance(number, int) else number
@@ -187,7 +192,8 @@ def similar_edges(sets: DataFrame, leaf_sets: int = LEAF_SETS, trees: int = TREE
         edges = compared if edges is None else edges.union(compared)
         if crowded.isEmpty():
             break
-        within = at_node.join(crowded, "path")
+        # Without the mark, the tokens of all texts would be shuffled for a few nodes.
+        within = at_node.join(_shipped(crowded), "path")
         if level == LEVELS:
             # Sets that agree on so many tokens are alike; the exact step will tell.
             edges = edges.union(within.where("id != first").select("id", "first"))
@@ -250,11 +256,8 @@ def _linked(cells: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
         yield from _edges(groups_in_order(batches), roots)
 
-    cells = cells.checkpoint()
-    if cells.count() <= SHIPPED_ROWS:
-        cells = F.broadcast(cells)
     return (
-        texts.join(cells, "id")
+        texts.join(_shipped(cells.checkpoint()), "id")
         .select("cell", "id", "size", "packed")
         .repartition("cell")
         .sortWithinPartitions("cell", "id")
