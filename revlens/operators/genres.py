@@ -76,18 +76,19 @@ def rank_listed(
     )
 
 
-def genre_index(books: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Inverted index ``(genre, books)``: each genre with the records of its books.
+def genre_index(books: DataFrame, columns: Sequence[str] | None = None, part_books: int = 1000) -> DataFrame:
+    """Inverted index ``(genre, part, books)``: each genre with the records of its books.
 
     ``books`` is an array of structs holding ``columns`` (all book columns
-    by default).  One index entry is one row, so an entry for a genre on
-    most books is one large array; pass ``columns=["book_isbn"]`` (or use
-    ``genre_isbn_index``) when only identifiers are needed.
+    by default).  A part covers a stretch of ``part_books`` rows of the
+    catalogue, so no array holds more, however common its genre is.
     """
     cols = list(columns) if columns else BOOK_COLUMNS
+    part = F.floor(F.monotonically_increasing_id() / part_books)
     return (
-        books.select(F.explode("genres").alias("genre"), F.struct(*cols).alias("book"))
-        .groupBy("genre")
+        books.select("genres", F.struct(*cols).alias("book"), part.alias("part"))
+        .select(F.explode("genres").alias("genre"), "part", "book")
+        .groupBy("genre", "part")
         .agg(F.collect_list("book").alias("books"))
     )
 
@@ -103,9 +104,11 @@ def genre_isbn_index(books: DataFrame) -> DataFrame:
 
 def rank_from_index(index: DataFrame, entries_col: str = "books") -> DataFrame:
     """``(genre, book_count)`` from an index, by count descending then genre."""
-    return index.select(
-        "genre", F.size(entries_col).cast("bigint").alias("book_count")
-    ).orderBy(F.col("book_count").desc(), F.col("genre").asc())
+    return (
+        index.groupBy("genre")
+        .agg(F.sum(F.size(entries_col)).alias("book_count"))
+        .orderBy(F.col("book_count").desc(), F.col("genre").asc())
+    )
 
 
 def rank_by_count(books: DataFrame) -> DataFrame:

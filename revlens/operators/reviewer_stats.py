@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.time import utc_day, utc_year
+from revlens.functions.time import utc_day, utc_month, utc_year
 from revlens.session import stored
 
 
@@ -147,3 +147,23 @@ def review_sessions(current: DataFrame, gap_hours: float = 24.0) -> DataFrame:
             F.count_distinct("business_id").alias("businesses"),
         )
     )
+
+
+def cohort_retention(current: DataFrame) -> DataFrame:
+    """``(cohort, months_since, active, cohort_size, retention)``: who still writes, by month of the first review.
+
+    A reviewer has at most one entry per month, so the set of months gathered
+    for each stays small, however much it writes.
+    """
+    months = current.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(utc_month(F.col("date"))).alias("months"))
+    active = (
+        months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    # Everyone is active in the first month, which is therefore the cohort's size.
+    size = F.first("active").over(Window.partitionBy("cohort").orderBy("month"))
+    since = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    return active.select(
+        "cohort", since.cast("int").alias("months_since"), "active", size.alias("cohort_size"), (F.col("active") / size).alias("retention")
+    )

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from revlens.functions.minhash import minhash_signature
 from revlens.functions.ranking import with_positions
-from revlens.session import checkpoint_root
+from revlens.functions.components import connected_components
+from revlens.session import checkpoint_root, stored
 from revlens.operators.text import terms
 
 
@@ -120,19 +121,10 @@ def shingles(term_array, width: int = 5):
     return F.when(n >= width, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def near_duplicate_reviews(
-    current: DataFrame,
-    min_similarity: float = 0.8,
-    width: int = 5,
-    bands: int = 20,
-    rows_per_band: int = 5,
-) -> DataFrame:
-    """``(review_a, review_b, similarity)``: distinct reviews with near-identical texts.
+def _signed_texts(current: DataFrame, width: int, bands: int, rows_per_band: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Reviews with their text's keys; distinct texts with shingles; and the texts' band buckets.
 
-    Similarity is the exact Jaccard of the 5-term shingle sets; pairs below
-    ``min_similarity`` never appear.  Signatures are computed per Arrow
-    batch with numpy; everything else stays in the JVM.  With 20 bands of 5 rows a pair at 0.9
-    similarity is a candidate with probability above 0.9999.
+    A distinct text also has ``id``, the smallest review_id posted with it, and the number of ``copies``.
     """
     checkpoint_root(current.sparkSession)
     texts = (
@@ -144,15 +136,14 @@ def near_duplicate_reviews(
         .checkpoint(eager=True)
     )
     # One row per distinct term sequence; the review ids join back at the end.
-    distinct = texts.groupBy("text_key", "text_key2").agg(F.first("t").alias("t"))
-    k = bands * rows_per_band
-    signed_shingles = (
-        distinct.select("text_key", "text_key2", shingles(F.col("t"), width).alias("sh"))
-        .withColumn("sig", minhash_signature(F.transform("sh", lambda s: F.xxhash64(s)), num_hashes=k))
+    distinct = texts.groupBy("text_key", "text_key2").agg(
+        F.first("t").alias("t"), F.min("review_id").alias("id"), F.count(F.lit(1)).alias("copies")
+    )
+    signed = (
+        distinct.select("text_key", "text_key2", "id", "copies", shingles(F.col("t"), width).alias("sh"))
+        .withColumn("sig", minhash_signature(F.transform("sh", lambda s: F.xxhash64(s)), num_hashes=bands * rows_per_band))
         .checkpoint(eager=True)
     )
-    with_shingles = signed_shingles.select("text_key", "text_key2", "sh")
-    signed = signed_shingles.select("text_key", "text_key2", "sig")
     band_keys = F.array(
         *[
             F.struct(
@@ -162,9 +153,27 @@ def near_duplicate_reviews(
             for b in range(bands)
         ]
     )
-    buckets = signed.select("text_key", "text_key2", F.explode(band_keys).alias("bk")).select(
-        "text_key", "text_key2", "bk.band", "bk.bucket"
+    buckets = signed.select("text_key", "text_key2", "id", F.explode(band_keys).alias("bk")).select(
+        "text_key", "text_key2", "id", "bk.band", "bk.bucket"
     )
+    return texts, signed.drop("sig"), buckets
+
+
+def near_duplicate_reviews(
+    current: DataFrame,
+    min_similarity: float = 0.8,
+    width: int = 5,
+    bands: int = 20,
+    rows_per_band: int = 5,
+) -> DataFrame:
+    """``(review_a, review_b, similarity)``: distinct reviews with near-identical texts.
+
+    Similarity is the exact Jaccard of the 5-term shingle sets; pairs below
+    ``min_similarity`` never appear.  Signatures are computed per Arrow
+    batch with numpy; everything else stays in the JVM.  With 20 bands of 5 rows a pair at 0.9
+    similarity is a candidate with probability above 0.9999.
+    """
+    texts, with_shingles, buckets = _signed_texts(current, width, bands, rows_per_band)
     left = buckets.select(
         F.col("text_key").alias("ka"), F.col("text_key2").alias("ka2"), "band", "bucket"
     )
@@ -202,3 +211,34 @@ def near_duplicate_reviews(
         F.greatest("ra", "rb").alias("review_b"),
         "similarity",
     )
+
+
+def near_duplicate_groups(
+    current: DataFrame,
+    min_similarity: float = 0.75,
+    width: int = 5,
+    bands: int = 20,
+    rows_per_band: int = 5,
+) -> DataFrame:
+    """``(group_id, review_id)``: reviews whose texts are nearly the same, named by their smallest id.
+
+    In each bucket every text is compared with the bucket's first text only,
+    so the work grows with the number of texts, not of pairs; groups are the
+    connected components of the links whose exact similarity is high enough.
+    """
+    texts, distinct, buckets = _signed_texts(current, width, bands, rows_per_band)
+    firsts = buckets.groupBy("band", "bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    compared = buckets.join(stored(firsts), ["band", "bucket"]).where("id != first").select("id", "first").distinct()
+    inter = F.size(F.array_intersect("sa", "sb"))
+    links = (
+        compared.join(distinct.select("id", F.col("sh").alias("sa")), "id")
+        .join(distinct.select(F.col("id").alias("first"), F.col("sh").alias("sb")), "first")
+        .where(inter >= min_similarity * (F.size("sa") + F.size("sb") - inter))
+        .select(F.col("id").alias("src"), F.col("first").alias("dst"))
+        .checkpoint()
+    )
+    linked = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
+    named = distinct.select("text_key", "text_key2", "id", "copies").join(linked, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    return texts.join(
+        stored(named.select("text_key", "text_key2", F.coalesce("component", "id").alias("group_id"))), ["text_key", "text_key2"]
+    ).select("group_id", "review_id")

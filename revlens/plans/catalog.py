@@ -58,7 +58,7 @@ def genre_rank_listed(
 
 
 def genre_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-record inverted index ``(genre, books)``."""
+    """Whole-record inverted index ``(genre, part, books)``."""
     return genres.genre_index(_books(spark, data_dir))
 
 
@@ -143,16 +143,10 @@ def catalogue_report(books_lines: DataFrame, out_dir: str) -> DataFrame:
     overwritten.
     """
     spark = books_lines.sparkSession
-    classified = book_source.classify_lines(books_lines)
-    classified.write.partitionBy("reason").parquet(f"{out_dir}/classified")
-    stored = spark.read.parquet(f"{out_dir}/classified")
-    books = stored.where(F.col("reason").isNull()).select(*book_source.BOOK_COLUMNS)
-    stored.where(F.col("reason").isNotNull()).select("value", "reason").write.parquet(
-        f"{out_dir}/quarantine"
-    )
+    books = book_source.store_lines(books_lines, out_dir)
     genres.distinct_genres(books).write.parquet(f"{out_dir}/genres")
     genres.rank_by_count(books).write.parquet(f"{out_dir}/genre_ranking")
-    genres.genre_isbn_index(books).write.parquet(f"{out_dir}/genre_index")
+    genres.genre_index(books, ["book_isbn"]).write.parquet(f"{out_dir}/genre_index")
     return spark.read.parquet(f"{out_dir}/genre_ranking").orderBy(
         F.col("book_count").desc(), F.col("genre").asc()
     )

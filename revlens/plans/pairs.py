@@ -21,6 +21,10 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str, min_similarity: f
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_groups(current_reviews(read_table(spark, data_dir, "reviews")))
+
+
 # Reference SQL (DuckDB): audience overlaps by brute force.
 SIMILAR_BUSINESSES_SQL = """
 WITH aud AS (SELECT DISTINCT business_id, user_id FROM reviews WHERE user_id IS NOT NULL),

@@ -100,6 +100,10 @@ def reviewer_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewer_stats.reviewer_activity_span(_current(spark, data_dir))
 
 
+def reviewer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewer_stats.cohort_retention(_current(spark, data_dir))
+
+
 def reviewer_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewer_stats.reviewer_count_reconcile(
         _t(spark, data_dir, "reviewers"), _current(spark, data_dir)
@@ -418,3 +422,15 @@ SELECT category, date_trunc('month', cur.date AT TIME ZONE 'UTC')::DATE AS month
        avg(cur.stars) AS mean_stars
 FROM cats JOIN cur USING (business_id) GROUP BY 1, 2
 """
+
+COHORT_RETENTION_SQL = CURRENT_REVIEWS_CTE + """
+, m AS (
+  SELECT DISTINCT user_id, date_trunc('month', date AT TIME ZONE 'UTC')::DATE AS month
+  FROM cur WHERE user_id IS NOT NULL AND date IS NOT NULL
+),
+f AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+s AS (SELECT cohort, count(*)::BIGINT AS cohort_size FROM f GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_since, count(*)::BIGINT AS active,
+       cohort_size, count(*) / cohort_size AS retention
+FROM m JOIN f USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""

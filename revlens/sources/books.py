@@ -206,6 +206,19 @@ def classify_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return _classify(lines, line_col).withColumnRenamed("__reason", "reason")
 
 
+def store_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Tokenise every line once and store it; returns the stored books.
+
+    Writes ``out_dir/classified``, split into valid lines and one folder for
+    each reason to reject a line, and ``out_dir/quarantine`` with ``(value,
+    reason)``.  ``out_dir`` must not exist yet: nothing is overwritten.
+    """
+    classify_lines(lines).write.partitionBy("reason").parquet(f"{out_dir}/classified")
+    stored = lines.sparkSession.read.parquet(f"{out_dir}/classified")
+    stored.where(F.col("reason").isNotNull()).select("value", "reason").write.parquet(f"{out_dir}/quarantine")
+    return stored.where(F.col("reason").isNull()).select(*BOOK_COLUMNS)
+
+
 def read_book_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of a header-less book text file (or folder of files): ``value``."""
     return spark.read.text(path)

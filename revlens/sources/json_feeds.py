@@ -12,7 +12,7 @@ line that is not valid JSON, or a record without a review_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,11 @@ REVIEW_SCHEMA = T.StructType(
 _CORRUPT = "_corrupt_record"
 
 
+def _broken() -> Column:
+    """Whether a record is no valid JSON; one with a badly typed value is only kept as text too."""
+    return F.col(_CORRUPT).isNotNull() & F.try_parse_json(_CORRUPT).isNull()
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read JSON Lines; with no ``schema`` the schema is inferred from the data."""
     reader = spark.read
@@ -81,23 +86,42 @@ def _raw_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Typed reviews with a review_id, from well-formed records only."""
+    """Typed reviews with a review_id; a value of the wrong type is null."""
     raw = _raw_reviews(spark, path)
-    return raw.where(F.col(_CORRUPT).isNull() & F.col("review_id").isNotNull()).select(
-        *[f.name for f in REVIEW_SCHEMA.fields]
-    )
+    return raw.where(F.col("review_id").isNotNull() & ~_broken()).select(*REVIEW_SCHEMA.names)
 
 
 def quarantined_reviews(spark: SparkSession, path: str) -> DataFrame:
     """``(record, reason)`` for lines that are not valid JSON or carry no review_id."""
     raw = _raw_reviews(spark, path)
-    bad = raw.where(F.col(_CORRUPT).isNotNull() | F.col("review_id").isNull())
-    return bad.select(
-        F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(*[f.name for f in REVIEW_SCHEMA.fields]))).alias("record"),
-        F.when(F.col(_CORRUPT).isNotNull(), F.lit("unparsable")).otherwise(F.lit("missing_review_id")).alias("reason"),
+    return raw.where(F.col("review_id").isNull() | _broken()).select(
+        F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(*REVIEW_SCHEMA.names))).alias("record"),
+        F.when(_broken(), F.lit("unparsable")).otherwise(F.lit("missing_review_id")).alias("reason"),
     )
 
 
+def store_reviews(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Write ``out_dir/reviews`` and the records set aside, ``out_dir/quarantine``; returns the stored reviews."""
+    write_table(quarantined_reviews(spark, path), f"{out_dir}/quarantine")
+    return write_table(load_reviews(spark, path), f"{out_dir}/reviews")
+
+
+def inferred_fields(spark: SparkSession, path: str) -> DataFrame:
+    """``(field, type, present)``: the fields inferred from a feed, and how many records hold each."""
+    feed = read_json_lines(spark, path)
+    if not feed.schema.fields:
+        return spark.createDataFrame([], "field string, type string, present bigint")
+    rows = [
+        F.struct(
+            F.lit(f.name).alias("field"),
+            F.lit(f.dataType.simpleString()).alias("type"),
+            F.count(F.col(f"`{f.name}`")).alias("present"),
+        )
+        for f in feed.schema.fields
+    ]
+    return feed.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a loaded feed as a Parquet table and return the stored table."""
     df.write.parquet(path)

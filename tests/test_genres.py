@@ -35,7 +35,7 @@ def test_three_rankings_agree(spark):
 
 
 def test_index_holds_whole_books(spark):
-    index = {r.genre: sorted(x.book_isbn for x in r.books) for r in G.genre_index(books(spark)).collect()}
+    index = isbns_by_genre(G.genre_index(books(spark)))
     assert index == {"Fiction": ["111", "444", "9.78E+12"], "Fantasy": ["111", "555"],
                      "History": ["9.78E+12"], "": ["444"], "fiction": ["444"]}
 
@@ -98,5 +98,20 @@ def test_catalogue_report_writes_every_table(spark):
     assert ranking == [("Fiction", 3), ("Fantasy", 2), ("", 1), ("History", 1), ("fiction", 1)]
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
     assert spark.read.parquet(f"{out}/genres").count() == 5
-    index = {r.genre: r.isbns for r in spark.read.parquet(f"{out}/genre_index").collect()}
+    index = isbns_by_genre(spark.read.parquet(f"{out}/genre_index"))
     assert index["Fiction"] == ["111", "444", "9.78E+12"]
+
+
+def isbns_by_genre(index):
+    """Sorted ISBNs of each genre over all parts of an index."""
+    found = {}
+    for row in index.collect():
+        found.setdefault(row.genre, []).extend(book.book_isbn for book in row.books)
+    return {genre: sorted(isbns) for genre, isbns in found.items()}
+
+
+def test_no_index_part_exceeds_its_bound(spark):
+    many = spark.range(0, 95, 1, 1).selectExpr("cast(id as string) book_isbn", "array('Fiction') genres")
+    index = G.genre_index(many, ["book_isbn"], part_books=10)
+    assert sorted(len(r.books) for r in index.collect()) == [5] + [10] * 9
+    assert [tuple(r) for r in G.rank_from_index(index).collect()] == [("Fiction", 95)]

@@ -52,3 +52,23 @@ def test_reviews_set_aside_bad_records(spark):
     assert good[0].date.microsecond == 6
     reasons = sorted(r.reason for r in J.quarantined_reviews(spark, folder).collect())
     assert reasons == ["missing_review_id", "unparsable"]
+
+
+def test_reviews_with_a_badly_typed_value_stay(spark):
+    # Made-up feed lines: stars that are no number, with and without an id.
+    folder = write_lines([
+        '{"review_id": "r1", "stars": "five", "business_id": "b1"}',
+        '{"stars": "five", "business_id": "b2"}',
+        '{"review_id": "r2", "stars": 3}',
+        '{"review_id": ',
+    ])
+    out = tempfile.mkdtemp(prefix="run-reviews-", dir="/tmp")
+    stored = J.store_reviews(spark, folder, f"{out}/tables")
+    assert sorted((r.review_id, r.stars, r.business_id) for r in stored.collect()) == [("r1", None, "b1"), ("r2", 3.0, None)]
+    bad = spark.read.parquet(f"{out}/tables/quarantine").collect()
+    assert sorted(r.reason for r in bad) == ["missing_review_id", "unparsable"]
+
+
+def test_inferred_fields_count_the_records_that_hold_them(spark):
+    folder = write_lines(['{"a": 1, "b.c": "x"}', '{"a": 2}', '{"a": null}'])
+    assert sorted(tuple(r) for r in J.inferred_fields(spark, folder).collect()) == [("a", "bigint", 2), ("b.c", "string", 1)]

@@ -60,6 +60,7 @@ CASES = [
     (rt.category_review_stats, rt.CATEGORY_REVIEW_STATS_SQL, False),
     (rt.heavy_hitter_businesses_approx, rt.HEAVY_HITTER_BUSINESSES_SQL, False),
     (rt.reviewer_activity_span, rt.REVIEWER_ACTIVITY_SPAN_SQL, False),
+    (rt.reviewer_cohort_retention, rt.COHORT_RETENTION_SQL, False),
     (rt.reviewer_count_reconcile, rt.REVIEWER_COUNT_RECONCILE_SQL, False),
     (rt.reviewer_rating_bias, rt.REVIEWER_RATING_BIAS_SQL, False),
     (rt.elite_year_stats, rt.ELITE_YEAR_STATS_SQL, False),

@@ -50,3 +50,24 @@ def test_near_duplicates_found_and_verified(spark):
 def test_near_duplicates_match_brute_force(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same(pairs.near_duplicate_reviews(spark, d), d, pairs.NEAR_DUPLICATE_REVIEWS_SQL)
+
+
+def test_near_duplicate_groups_hold_each_review_once(spark):
+    # Made-up review texts: many copies, a light edit, another pair of copies, single texts.
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    base, edited = " ".join(words), " ".join(words[:-1] + ["other"])
+    rows = [(f"c{i:03}", base.upper() if i % 2 else base) for i in range(200)]
+    rows += [("b1", edited), ("x1", "one two three four five six"), ("x2", "One, two; three four five six!")]
+    rows += [("y1", "nothing like the texts above stands here"), ("y2", "too short"), ("y3", None)]
+    got = {r.review_id: r.group_id for r in S.near_duplicate_groups(spark.createDataFrame(rows, "review_id string, text string")).collect()}
+    assert got == {f"c{i:03}": "b1" for i in range(200)} | {"b1": "b1", "x1": "x1", "x2": "x1"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicate_groups_join_all_similar_pairs(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    rows = pairs.near_duplicate_groups(spark, d).collect()
+    group = {r.review_id: r.group_id for r in rows}
+    assert len(group) == len(rows)
+    alike = [r for r in pairs.near_duplicate_reviews(spark, d).collect() if r.similarity >= 0.9]
+    assert sum(group.get(r.review_a, "a") == group.get(r.review_b, "b") for r in alike) >= 0.9 * len(alike)
