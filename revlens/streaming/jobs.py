@@ -272,45 +272,30 @@ def influencer_alerts(
     return _run_to_files(alerts.select("business_id", F.timestamp_micros("alert_us").alias("alert_at")), out_dir)
 
 
-def trending_businesses(feed: DataFrame, out_dir: str, k: int = 3) -> DataFrame:
+_ARRIVALS = "window_start timestamp, business_id string, review_id string"
+
+
+def trending_businesses(feed: DataFrame, out_dir: str, k: int = 3, ended: bool = False) -> DataFrame:
     """Per UTC day of arrival, the ``k`` businesses with most distinct reviews.
 
-    Counts per (day, business) are a watermarked streaming aggregation over
-    deliveries deduplicated per (review_id, day); a day is emitted once a
-    later day's data moves the watermark past it.  Each emitted day is
-    ranked inside ``foreachBatch`` and written under its batch id, so a
-    replayed batch overwrites its own output.
+    A day is ranked once a delivery of a later day has come; ``ended`` says
+    that no more will come, which closes the last day too.  Each micro-batch
+    stores its distinct arrivals, so a delivery that comes in a later file
+    still counts for its day.
     """
     day_start = F.timestamp_micros(F.floor(F.unix_micros("ingested_at") / _DAY_US) * _DAY_US)
-    counts = (
-        feed.withColumn("window_start", day_start)
-        # Trails the newest arrival day by a millisecond: a day closes as
-        # soon as the first delivery of a later day arrives.
-        .withWatermark("window_start", "1 millisecond")
-        .dropDuplicates(["review_id", "window_start"])
-        .groupBy("window_start", "business_id")
-        .agg(F.count(F.lit(1)).alias("reviews"))
+    arrivals = feed.select(day_start.alias("window_start"), "business_id", "review_id")
+    seen = _run_to_partials(arrivals, out_dir, DataFrame.distinct, _ARRIVALS)
+    if not ended:
+        newest = seen.agg(F.unix_micros(F.max("window_start"))).first()[0]
+        seen = seen.where(F.unix_micros("window_start") < F.lit(newest))
+    counts = seen.distinct().groupBy("window_start", "business_id").agg(F.count(F.lit(1)).alias("reviews"))
+    w = Window.partitionBy("window_start").orderBy(F.col("reviews").desc(), F.col("business_id").asc())
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("window_start", "rank", "business_id", "reviews")
     )
-    spark = feed.sparkSession
-
-    def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("window_start").orderBy(F.col("reviews").desc(), F.col("business_id").asc())
-        (
-            batch.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-            .select("window_start", F.col("rank").cast("int"), "business_id", "reviews")
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/days/batch={batch_id}")
-        )
-
-    writer = counts.writeStream.outputMode("append").foreachBatch(rank_batch)
-    run_available(writer, f"{out_dir}/_checkpoint")
-    days_schema = "window_start timestamp, rank int, business_id string, reviews bigint, batch long"
-    try:
-        return spark.read.schema(days_schema).parquet(f"{out_dir}/days").drop("batch")
-    except AnalysisException:
-        # No day has closed yet, so nothing was written.
-        return spark.createDataFrame([], days_schema).drop("batch")
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:
