@@ -7,7 +7,8 @@
 5. Sources are mixed to their target weights; a text taken twice stands twice.
 
 Every stage is a function ``(spark, docs, folder) -> DataFrame`` over all the
-documents that the stage before kept.
+documents that the stage before kept.  Ids may be missing or repeated: rows are
+told apart by id and text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,14 @@ from revlens.session import scratch_path
 from revlens.sources.tables import read_table
 
 
+ROW = "__row"
+
+
+def _with_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """Add a key that only rows with the same values in ``columns`` share."""
+    return docs.withColumn(ROW, F.xxhash64(*columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters; profiles come from the documents' own language column."""
     profiles = language_id.language_profiles(docs)
@@ -28,15 +37,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop near duplicates of a kept document."""
-    gone = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group; of repeated rows one stays."""
+    rows = _with_key(docs, "doc_id", "text")
+    groups = near_duplicates.near_duplicates(rows, id_col=ROW).select(ROW, "component_id").distinct()
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min_by(ROW, by_id).alias(ROW))
+    return rows.dropDuplicates([ROW]).join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.contained_items(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_key(docs, "doc_id", "text")
+    leaks = decontamination.contained_items(rows, read_table(spark, folder, "benchmark"), doc_id=ROW)
+    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def black_out_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +60,11 @@ def black_out_credentials(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Emit each document as often as the mix takes it, numbered by ``copy``."""
-    times = source_mixing.mix_copies(docs).select("doc_id", "copies").where("copies > 0")
-    return docs.join(times, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    rows = _with_key(docs, *docs.columns)
+    times = source_mixing.mix_copies(rows, id_col=ROW).where("copies > 0").groupBy(ROW).agg(F.sum("copies").cast("int").alias("__copies"))
+    # Equal rows become one, which stands for all their copies.
+    once = rows.dropDuplicates([ROW]).join(times, ROW)
+    return once.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("copy"))
 
 
 STAGES = [

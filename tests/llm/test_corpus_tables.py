@@ -92,3 +92,19 @@ def test_pipeline_stages(spark, tmp_path):
     got = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(got) == {0, 4, 5}
     assert got[4]["text"] == f"{long('ef')} [REDACTED]" and got[4]["n_chars"] == len(got[4]["text"])
+
+
+def test_stages_take_missing_and_repeated_ids(spark, odd_docs, tmp_path):
+    spark.createDataFrame([(1, "nothing that any document holds")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = odd_docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.columns == odd_docs.columns
+    assert sorted((r["doc_id"] or 0) for r in docs.collect()) == [0, 1, 6, 8]
+
+
+def test_mixing_one_source_takes_every_row_once(spark):
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (1, "c d e", "s"), (None, "f", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_to_target_weights(spark, docs, "").drop("copy")
+    assert sorted(map(str, got.collect())) == sorted(map(str, docs.collect()))
