@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import components
-from revlens.session import checkpoint_root
+from revlens.session import checkpoint_root, stored
 
 
 def vertices(users: DataFrame) -> DataFrame:
@@ -156,3 +156,31 @@ def pagerank(
     else:
         raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     return ranks.select(F.col("id").alias("user_id"), "rank")
+
+
+def friend_overlap(users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``(user_id, friends, overlapping_friends, businesses, shared_businesses, overlap)``.
+
+    For every reviewer with a business that a listed friend reviewed too: the
+    friends and businesses it has, those in common, and the share of its
+    businesses that friends reviewed.
+    """
+    edges = stored(friend_edges(users))
+    visits = stored(reviews.select("user_id", "business_id").dropna().distinct())
+    # Friends without reviews, and users without any, have nothing in common.
+    own = visits.select(F.col("user_id").alias("src"), "business_id")
+    theirs = visits.select(F.col("user_id").alias("dst"), "business_id")
+    common = edges.join(own.select("src").distinct(), "src", "left_semi").join(theirs, "dst").join(own, ["src", "business_id"])
+    shared = common.groupBy("src").agg(
+        F.count_distinct("dst").alias("overlapping_friends"), F.count_distinct("business_id").alias("shared_businesses")
+    )
+    friends = edges.groupBy("src").agg(F.count("*").alias("friends"))
+    businesses = own.groupBy("src").agg(F.count("*").alias("businesses"))
+    return shared.join(friends, "src").join(businesses, "src").select(
+        F.col("src").alias("user_id"),
+        "friends",
+        "overlapping_friends",
+        "businesses",
+        "shared_businesses",
+        (F.col("shared_businesses") / F.col("businesses")).alias("overlap"),
+    )

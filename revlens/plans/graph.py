@@ -20,6 +20,28 @@ def reviewer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(read_table(spark, data_dir, "reviewers"))
 
 
+def reviewer_friend_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.friend_overlap(read_table(spark, data_dir, "reviewers"), read_table(spark, data_dir, "reviews"))
+
+
+# Reference SQL (DuckDB) for what reviewers and their friends have in common.
+FRIEND_OVERLAP_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id, f FROM (SELECT user_id, unnest(friends) AS f FROM reviewers) WHERE f <> user_id
+),
+b AS (SELECT DISTINCT user_id, business_id FROM reviews WHERE user_id IS NOT NULL),
+c AS (
+  SELECT e.user_id, f, business_id FROM e JOIN b mine USING (user_id)
+  JOIN b theirs USING (business_id) WHERE theirs.user_id = f
+)
+SELECT user_id, (SELECT count(*) FROM e WHERE e.user_id = c.user_id)::BIGINT AS friends,
+       count(DISTINCT f)::BIGINT AS overlapping_friends,
+       (SELECT count(*) FROM b WHERE b.user_id = c.user_id)::BIGINT AS businesses,
+       count(DISTINCT business_id)::BIGINT AS shared_businesses,
+       count(DISTINCT business_id) / (SELECT count(*) FROM b WHERE b.user_id = c.user_id) AS overlap
+FROM c GROUP BY user_id
+"""
+
 # Reference SQL (DuckDB) for the degree counts.
 FRIEND_DEGREES_SQL = """
 WITH v AS (SELECT DISTINCT user_id AS id FROM reviewers),

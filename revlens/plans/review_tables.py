@@ -176,23 +176,29 @@ def reviews_month_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reviews_current_upsert(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Merge the review feed into a current table, one arrival year per batch.
+def _merge_by_arrival_year(spark: SparkSession, data_dir: str, merge, name: str) -> DataFrame:
+    """Merge the review feed into a new table, one arrival year per batch.
 
     Batches are merged newest first and the first batch is replayed at the
-    end, which must change nothing.  ``buckets`` is the number of review_id
-    hash buckets the table is partitioned into (size it so one bucket of
-    the table is a comfortable rewrite).
+    end, which must change nothing.
     """
     reviews = _t(spark, data_dir, "reviews")
-    table = scratch_path(spark, "current-reviews")
+    table = scratch_path(spark, name)
     year = F.year(F.col("ingested_at"))
-    years = sorted(
-        (r[0] for r in reviews.select(year.alias("y")).distinct().collect()), reverse=True
-    )
+    years = sorted((r[0] for r in reviews.select(year.alias("y")).distinct().collect()), reverse=True)
     for y in years + years[:1]:
-        current.upsert_current(spark, table, reviews.where(year == y), buckets)
-    return spark.read.parquet(table).select(*current.REVIEW_COLUMNS)
+        merged = merge(spark, table, reviews.where(year == y))
+    return merged
+
+
+def reviews_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every review, merged batch by batch into a stored table."""
+    return _merge_by_arrival_year(spark, data_dir, current.upsert_current, "current-reviews")
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every review with its period, merged batch by batch into a stored table."""
+    return _merge_by_arrival_year(spark, data_dir, current.merge_history, "review-history")
 
 
 # Reference SQL (DuckDB).  ``CURRENT_REVIEWS_CTE`` defines ``cur``: the latest
@@ -204,6 +210,13 @@ WITH cur AS (
 )
 """
 
+REVIEW_VERSION_PERIODS_SQL = """
+SELECT review_id, row_number() OVER v::INTEGER AS version, user_id, business_id, stars, useful, funny, cool, text,
+       date, ingested_at AS valid_from, lead(ingested_at) OVER v AS valid_to
+FROM (SELECT DISTINCT * FROM reviews)
+WINDOW v AS (PARTITION BY review_id ORDER BY ingested_at)
+"""
+
 LATEST_REVIEW_VERSIONS_SQL = CURRENT_REVIEWS_CTE + "SELECT * FROM cur"
 
 BUSINESS_REVIEW_STATS_SQL = CURRENT_REVIEWS_CTE + """

@@ -96,3 +96,16 @@ def test_pagerank_matches_power_iteration(spark, data_root, folder):
     values = np.array([got[u] for u in ids])
     assert np.max(np.abs(values - r) / r) < 1e-6
     assert abs(values.sum() - 1.0) < 1e-9
+
+
+def test_friend_overlap_by_hand(spark):
+    users = spark.createDataFrame(
+        [("a", ["b", "c", "a", None, "b"]), ("a", ["x"]), ("b", ["a"]), ("d", None), ("e", ["d"])], "user_id string, friends array<string>"
+    )
+    rows = [("a", "p"), ("a", "p"), ("a", "q"), ("b", "p"), ("x", "p"), ("c", "r"), ("d", "p"), (None, "q")]
+    got = G.friend_overlap(users, spark.createDataFrame(rows, "user_id string, business_id string"))
+    assert sorted(map(tuple, got.collect())) == [("a", 3, 2, 2, 1, 0.5), ("b", 1, 1, 1, 1, 1.0)]
+
+
+def test_friend_overlap_matches_reference_sql(spark, odd_dir):
+    assert_same(GP.reviewer_friend_overlap(spark, odd_dir), odd_dir, GP.FRIEND_OVERLAP_SQL)
