@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.ranking import top_k_per_group
+from revlens.operators.genres import normalize_label
 
 
 def author_book_stats(books: DataFrame) -> DataFrame:
@@ -116,3 +117,27 @@ def duplicate_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+
+
+def book_works(books_with_lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """One row per work: the books that agree in title and first author.
+
+    Case and outer white space of both don't matter; exact repeat lines count
+    once.  ``(title, author, editions, formats, ratings, rating, main_isbn)``:
+    the rating is weighted by rating counts, null without any, and the main
+    ISBN is that of the most rated edition, ties to the smallest.
+    """
+    author = F.coalesce(F.get("book_authors", F.lit(0)), F.lit(""))
+    most_rated = F.struct(-F.col("book_rating_count"), F.col("book_isbn"))
+    ratings = F.sum("book_rating_count")
+    return (
+        books_with_lines.dropDuplicates([line_col])
+        .groupBy(normalize_label(F.col("book_title")).alias("title"), normalize_label(author).alias("author"))
+        .agg(
+            F.count("*").alias("editions"),
+            F.array_sort(F.collect_set(F.when(F.col("book_format") != "", F.col("book_format")))).alias("formats"),
+            ratings.cast("long").alias("ratings"),
+            F.when(ratings > 0, F.sum(F.col("book_rating") * F.col("book_rating_count")) / ratings).alias("rating"),
+            F.min_by("book_isbn", most_rated).alias("main_isbn"),
+        )
+    )

@@ -97,6 +97,10 @@ def top_books_per_genre(
     return book_stats.top_books_per_genre(_books(spark, data_dir, keep_line=True), k, min_ratings)
 
 
+def book_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book_stats.book_works(_books(spark, data_dir, keep_line=True))
+
+
 def book_format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_stats.book_format_summary(_books(spark, data_dir))
 

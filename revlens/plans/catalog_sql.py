@@ -173,6 +173,20 @@ GROUP BY author
 """
 )
 
+BOOK_WORKS_SQL = _with(
+    r"""
+SELECT lower(regexp_replace(book_title, '^\s+|\s+$', '', 'g')) AS title,
+       lower(regexp_replace(coalesce(book_authors[1], ''), '^\s+|\s+$', '', 'g')) AS author,
+       count(*)::BIGINT AS editions,
+       coalesce(list_sort(list(DISTINCT book_format) FILTER (WHERE book_format <> '')), []) AS formats,
+       sum(book_rating_count)::BIGINT AS ratings,
+       CASE WHEN sum(book_rating_count) > 0 THEN sum(book_rating * book_rating_count) / sum(book_rating_count) END AS rating,
+       first(book_isbn ORDER BY book_rating_count DESC, book_isbn) AS main_isbn
+FROM (SELECT DISTINCT ON (value) * FROM books)
+GROUP BY 1, 2
+"""
+)
+
 BOOK_FORMAT_SUMMARY_SQL = _with(
     """
 SELECT book_format, count(*)::BIGINT AS books,

@@ -11,6 +11,7 @@ from tests.helpers import assert_same
 CASES = [
     (catalog.books_ingest, catalog_sql.VALID_BOOKS_SQL, False),
     (catalog.book_lines_quarantine, catalog_sql.INVALID_LINES_SQL, False),
+    (catalog.book_works, catalog_sql.BOOK_WORKS_SQL, False),
     (catalog.genres_distinct, catalog_sql.DISTINCT_GENRES_SQL, False),
     (catalog.genre_book_count, catalog_sql.FICTION_BOOK_COUNT_SQL, False),
     (catalog.genre_rank_listed, catalog_sql.LISTED_GENRE_RANKING_SQL, True),
