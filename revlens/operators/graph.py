@@ -115,7 +115,7 @@ def pagerank(
     n = v.count()
     if n == 0:
         return spark.createDataFrame([], "user_id string, rank double")
-    edges = known_edges(users)
+    edges = stored(known_edges(users))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = (
         edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.ranking import with_positions
+from revlens.session import stored
 
 MIN_STARS, MAX_STARS = 1.0, 5.0
 
@@ -90,10 +91,13 @@ def rating_matrix(
     b_item = train.groupBy("business_id").agg(
         (F.sum(F.col("stars") - F.lit(mu)) / (F.count(F.lit(1)) + F.lit(shrink))).alias("bi")
     )
+    # Stored, so that joins on a hot business or reviewer can be split.
+    b_item = stored(b_item)
     with_bi = train.join(b_item, "business_id")
     b_user = with_bi.groupBy("user_id").agg(
         (F.sum(F.col("stars") - F.lit(mu) - F.col("bi")) / (F.count(F.lit(1)) + F.lit(shrink))).alias("bu")
     )
+    b_user = stored(b_user)
     users = _dense_ids(rows, "user_id", "uid")
     items = _dense_ids(rows, "business_id", "iid")
     residuals = (
@@ -102,7 +106,9 @@ def rating_matrix(
         .join(items, "business_id")
         .select("uid", "iid", (F.col("stars") - F.lit(mu) - F.col("bi") - F.col("bu")).alias("r"))
     )
+    blocks = current.sparkSession.sparkContext.defaultParallelism
     als = ALS(
+        numUserBlocks=blocks, numItemBlocks=blocks,
         rank=rank, regParam=reg, maxIter=max_iter, userCol="uid", itemCol="iid", ratingCol="r",
         coldStartStrategy="nan", seed=11, nonnegative=False,
     )

@@ -47,8 +47,9 @@ def similar_businesses(
     users and Jaccard (shared / union) at least ``min_jaccard``.
     """
     checkpoint_root(reviews.sparkSession)
-    aud = business_audiences(reviews)
-    sizes = aud.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    aud = stored(business_audiences(reviews))
+    # Stored too, so that the join on a business with a huge audience can be split.
+    sizes = stored(aud.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")))
     # A business with fewer than min_common users cannot qualify.  The
     # audiences are read four times below, so they are written once.
     aud = aud.join(sizes.where(F.col("n") >= min_common), "business_id").checkpoint(eager=True)
