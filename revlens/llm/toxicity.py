@@ -7,9 +7,9 @@ lattice, and Viterbi decoding finds the reading that is likeliest under a
 character language model.  A word without disguise has one reading and is
 taken as it is.  The restored words are then scored.
 
-Scoring uses word beginnings and whole words that occur in toxic texts and
-hardly elsewhere; inflected forms share their beginning.  Both models are
-fitted on a bounded, fixed sample of the labelled texts.
+Scoring adds up the evidence of word beginnings and whole words that favour
+toxic texts, as log-odds; inflected forms share their beginning.  Both models
+are fitted on a bounded, fixed sample of the labelled texts.
 """
 
 from __future__ import annotations
@@ -38,7 +38,11 @@ _TRIM = "\"'.,;:?()[]{}<>&%#*~-_=/\\^`"
 #: Log-probabilities of the channel: a letter shown as a look-alike, and a letter written once more.
 _SWAP, _AGAIN = math.log(0.05), math.log(0.02)
 ORDER = 4
-PREFIXES = (4, 5, 6)
+PREFIXES = (4, 5, 6, 7, 8)
+#: What a feature adds to the log-odds that a text is toxic, and the chance that it means on its own.
+Weights = dict[str, tuple[float, float]]
+#: The first weight under this name is what every text starts from.
+START = ""
 
 
 class CharModel:
@@ -118,6 +122,40 @@ def features(words: Iterable[str]) -> set[str]:
     return out
 
 
+def evidence(words: Iterable[str], weights: Weights, heads: set[str]) -> tuple[float, float]:
+    """Summed log-odds of a text's words, and the highest chance that one feature means on its own.
+
+    In the sum a word counts by its most telling feature, and a feature once.
+    ``heads`` holds the first ``PREFIXES[0]`` characters of every feature.
+    """
+    telling, alone = {}, 0.0
+    for word in words:
+        if word[: PREFIXES[0]] in heads:
+            known = [(weights[f], f) for f in features([word]) if f in weights]
+            if known:
+                (added, _), feature = max(known)
+                telling[feature] = added
+                alone = max(alone, *(share for (_, share), _ in known))
+    return math.fsum(telling.values()), alone
+
+
+def _heads(weights: Weights) -> set[str]:
+    return {f[: PREFIXES[0]] for f in weights if f != START}
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(log_odds, -500, 500)))
+
+
+def fair_start(sums: np.ndarray, positive: int) -> float:
+    """The log-odds to start from so that the chances of all texts add up to ``positive``."""
+    low, high = -500.0, 500.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (low, middle) if _chance(sums + middle).sum() > positive else (middle, high)
+    return low
+
+
 def _counted(rows: DataFrame, count) -> DataFrame:
     """Sum over all rows of what ``count`` (texts to a Counter) finds in each batch."""
 
@@ -162,16 +200,16 @@ def fit(
     label_col: str = "toxic",
     most_labels: int = 20_000,
     least_share: float = 0.95,
-) -> tuple[CharModel, dict[str, float]]:
+) -> tuple[CharModel, Weights]:
     """The character model and the weight of every telling feature.
 
     Learns from at most ``most_labels`` labelled texts, those whose ids hash
     lowest; rows with a null id, text or label take no part, and of similar
-    texts one does.  The weight of a
-    feature is the smoothed share of toxic texts among those that hold it.  The
-    share must reach ``least_share`` (rare words of repeated texts often reach
-    less), and the feature must favour toxic texts more clearly than any of as
-    many features would by chance.
+    texts one does.  A feature must favour toxic texts more clearly than any of
+    as many features would by chance.  It adds smoothed log-odds to a text;
+    features overlap, so their sum says too much, and the log-odds that texts
+    start from (``START``) make up for it.  A feature whose share of toxic
+    texts reaches ``least_share`` also tells on its own, by that share.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -189,8 +227,8 @@ def fit(
     base = positive / total
     toxic = _counted(sample.where("label = 1"), in_texts)
     # Of m features, none should reach log(20 m) nats by chance in 19 of 20 samples.
-    evidence = math.log(20 * max(1, toxic.count()))
-    support = {r["what"]: r["n"] for r in toxic.where(F.col("n") * -math.log(base) >= evidence).collect()}
+    evidence_needed = math.log(20 * max(1, toxic.count()))
+    support = {r["what"]: r["n"] for r in toxic.where(F.col("n") * -math.log(base) >= evidence_needed).collect()}
     wanted = spark.sparkContext.broadcast(set(support))
 
     def in_clean(texts: list[str]) -> Counter:
@@ -202,39 +240,40 @@ def fit(
         others = clean.get(feature, 0)
         share = n / (n + others)
         gained = n * math.log(share / base) + (others * math.log((1 - share) / (1 - base)) if others else 0.0)
-        if share >= least_share and gained >= evidence:
-            weights[feature] = n / (n + others + 1.0)
+        if share > base and gained >= evidence_needed:
+            added = math.log((n + base) / (others + 1 - base) * (total - positive) / positive)
+            weights[feature] = (added, n / (n + others + 1.0) if share >= least_share else 0.0)
     # A beginning that owes its toxic texts to one longer beginning or word only adds mistakes.
     for feature in sorted(weights):
         for k in PREFIXES:
             shorter = feature[:k] + "-"
-            if k < len(feature.rstrip("-")) and support[feature] >= 0.9 * support.get(shorter, math.inf) and weights[feature] > weights.get(shorter, 1.0):
+            if k < len(feature.rstrip("-")) and shorter in weights and support[feature] >= 0.9 * support[shorter] and weights[feature] > weights[shorter]:
                 del weights[shorter]
+    if weights:
+        known = spark.sparkContext.broadcast((weights, _heads(weights)))
+
+        def sums(texts: list[str]) -> list[np.ndarray]:
+            return [np.array([evidence(held.value.restore(t), *known.value)[0] for t in texts], dtype=np.float64)]
+
+        found = add_from_text(sample.select("text"), "text", {"sum": DoubleType()}, sums).groupBy("sum").count().collect()
+        weights = weights | {START: (fair_start(np.repeat([r["sum"] for r in found], [r["count"] for r in found]), positive), 0.0)}
     return model, weights
 
 
-def score_toxicity(docs: DataFrame, model: CharModel, weights: dict[str, float], text_col: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1) to ``docs``: the chance that any of the text's words makes it toxic.
+def score_toxicity(docs: DataFrame, model: CharModel, weights: Weights, text_col: str = "text") -> DataFrame:
+    """Add ``score`` (0 to 1) to ``docs``: the chance that the text is toxic.
 
-    Each distinct word counts once, by its most telling feature.  Null and
-    empty texts, and those without a telling word, score 0.  A column named
-    ``score`` is replaced.
+    It is the chance by the summed evidence of all words or that by the most
+    telling word alone, whichever is higher.  Null and empty texts, and those
+    without a telling word, score 0.  A column named ``score`` is replaced.
     """
-    starts = {n: {f[:-1] for f in weights if f.endswith("-") and len(f) == n + 1} for n in PREFIXES}
-    held = docs.sparkSession.sparkContext.broadcast((model, weights, starts))
+    held = docs.sparkSession.sparkContext.broadcast((model, weights, _heads(weights)))
 
     def scores(texts: list[str | None]) -> list[np.ndarray]:
-        model, weights, starts = held.value
-        out = []
-        for text in texts:
-            clean = 1.0
-            for word in model.restore(text or ""):
-                best = weights.get(word, 0.0)
-                for n, known in starts.items():
-                    if word[:n] in known:
-                        best = max(best, weights[word[:n] + "-"])
-                clean *= 1.0 - best
-            out.append(1.0 - clean)
-        return [np.array(out, dtype=np.float64)]
+        model, weights, heads = held.value
+        found = np.array([evidence(model.restore(t or ""), weights, heads) for t in texts], dtype=np.float64).reshape(-1, 2)
+        sums, alone = found.T
+        start = weights.get(START, (0.0, 0.0))[0]
+        return [np.where(sums > 0, np.maximum(alone, _chance(sums + start)), 0.0)]
 
     return add_from_text(docs, text_col, {"score": DoubleType()}, scores)

@@ -53,6 +53,17 @@ def test_toxicity_is_learned_and_found_in_disguise(spark, odd_docs, no_docs):
     assert toxicity.fit(no_docs, labelled)[1] == {}
 
 
+def test_toxic_stems_are_told_from_clean_words_with_the_same_start(spark):
+    # Made-up words: "bomentec" is toxic with any ending, "bomentar" is clean.
+    ends = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(400)]
+    rows = [(i, f"text{e} thing{e[::-1]} bomen{'tec' if i % 5 == 0 else 'tar' if i % 5 == 1 else 'ia'}{e}", int(i % 5 == 0)) for i, e in enumerate(ends)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model, weights = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
+    new = spark.createDataFrame([(1, "such bomentecxyz here"), (2, "such bomentarxyz here")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(new, model, weights).collect()}
+    assert scores[1] > 0.8 and scores[2] < 0.2
+
+
 def test_resampling_prefers_target_like_texts(spark, odd_docs, no_docs):
     good, junk = "plain words in a fair order every time", "buy now $$$ click !!! win"
     docs = spark.createDataFrame([(i, good if i % 2 else junk) for i in range(200)], "doc_id long, text string")
