@@ -4,7 +4,9 @@ Writers hide words by look-alike characters (``1d10t``), spacing
 (``i d i o t``) and repetition (``idiooot``).  Such a word is taken as the
 noisy output of a channel: every character has a few readings, which make a
 lattice, and Viterbi decoding finds the reading that is likeliest under a
-character language model.  A word without disguise has one reading and is
+character language model.  In a run of three or more pieces of one or two
+characters, each space may part words or be part of the disguise; the model
+decides that too.  A word without disguise has one reading and is
 taken as it is.  The restored words are then scored.
 
 Scoring adds up the evidence of word beginnings and whole words that favour
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -32,11 +35,15 @@ from revlens.session import checkpoint_root
 #: What a character may stand for, besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 _DISGUISE = set(LOOKALIKES)
-_SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .\-_*][^\W_]){2,}(?![^\s.,;:!?])")
+_PIECE, _GAP = r"(?:[^\W_]|[@$!|+]){1,2}", r"[\s.\-_*]{1,3}"
+_SPACED = re.compile(rf"(?<![\w@$!|+'.\-*]){_PIECE}(?:{_GAP}{_PIECE}){{2,}}(?![\w@$|+'])")
+_GAPS = re.compile(_GAP)
+_FOREIGN = re.compile(r"[^\w\s\x00-\x7F]")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 _TRIM = "\"'.,;:?()[]{}<>&%#*~-_=/\\^`"
-#: Log-probabilities of the channel: a letter shown as a look-alike, and a letter written once more.
-_SWAP, _AGAIN = math.log(0.05), math.log(0.02)
+#: Log-probabilities of the channel: a letter shown as a look-alike, a letter written once more,
+#: a space put between two single characters of a word or next to a longer piece, and a sign that is no letter.
+_SWAP, _AGAIN, _SPREAD, _SPLIT, _SIGN = (math.log(p) for p in (0.05, 0.02, 0.5, 0.05, 0.5))
 ORDER = 4
 PREFIXES = (4, 5, 6, 7, 8)
 #: What a feature adds to the log-odds that a text is toxic, and the chance that it means on its own.
@@ -45,6 +52,18 @@ Weights = dict[str, tuple[float, float]]
 START = ""
 
 
+def _plain(found: re.Match) -> str:
+    """What a sign outside ASCII leaves: accents stay, invisible characters go, others part words."""
+    kind = unicodedata.category(found.group())
+    return found.group() if kind[0] == "M" else "" if kind == "Cf" else " "
+
+
+def plain_signs(text: str) -> str:
+    """The text in lower case, with ASCII signs only."""
+    text = text.lower()
+    return text if text.isascii() else _FOREIGN.sub(_plain, text)
+
+
 class CharModel:
     """Character n-gram model of words, backing off to shorter contexts."""
 
@@ -63,38 +82,56 @@ class CharModel:
         return back + math.log((self.counts.get(char, 0) + 0.5) / (self.total + 20))
 
     def decode(self, shown: str) -> str:
-        """The likeliest reading of a disguised word."""
+        """The likeliest reading of a disguised word, or of pieces with spaces between them."""
         known = self.decoded.get(shown)
         if known is not None:
             return known
+        pieces = " " in shown
         # Partial readings that end in the same characters compete: only the best goes on.
-        best: dict[str, tuple[float, str]] = {"^": (0.0, "")}
+        # A reading is a chain of characters, the last one first.
+        best: dict[str, tuple[float, tuple | None]] = {"^": (0.0, None)}
         for i, c in enumerate(shown):
-            following: dict[str, tuple[float, str]] = {}
+            following: dict[str, tuple[float, tuple | None]] = {}
             readings = [(c, 0.0)] if c.isalpha() or c not in _DISGUISE else []
             readings += [(r, _SWAP) for r in LOOKALIKES.get(c, "")]
+            single = c == " " and shown[i - 2 : i - 1] in ("", " ") and shown[i + 2 : i + 3] in ("", " ")
             for context, (score, said) in best.items():
-                steps = [(score + cost + self.log_prob(context, r), context + r, said + r) for r, cost in readings]
-                if i and said and (c == shown[i - 1] or said[-1] in LOOKALIKES.get(c, "")):
-                    steps.append((score + _AGAIN, context, said))
+                inside = context != "^"
+                if c == " ":
+                    steps = [(score + (_SPREAD if single else _SPLIT), context, said)] if inside else []
+                else:
+                    steps = [(score + cost + self.log_prob(context, r), context + r, (said, r)) for r, cost in readings]
+                    if inside and (c == context[-1] or context[-1] in LOOKALIKES.get(c, "")):
+                        steps.append((score + _AGAIN, context, said))
+                if c == " " or pieces and c in _DISGUISE and not c.isdigit():
+                    ended = score + (0.0 if c == " " else _SIGN)
+                    steps.append((ended + self.log_prob(context, "$"), "^", (said, " ")) if inside else (ended, "^", said))
                 for value, tail, text in steps:
                     tail = tail[1 - ORDER :]
                     if tail not in following or following[tail][0] < value:
                         following[tail] = (value, text)
             best = following
-        word = max((score + self.log_prob(context, "$"), said) for context, (score, said) in best.items())[1]
-        if len(self.decoded) >= 200_000:
-            self.decoded.clear()
-        self.decoded[shown] = word
+        ends = ((score + (self.log_prob(context, "$") if context != "^" else 0.0), said) for context, (score, said) in best.items())
+        chain = max(ends, key=lambda end: end[0])[1]
+        letters = []
+        while chain:
+            chain, letter = chain
+            letters.append(letter)
+        word = "".join(reversed(letters))
+        if len(shown) <= 64:
+            if len(self.decoded) >= 200_000:
+                self.decoded.clear()
+            self.decoded[shown] = word
         return word
 
     def restore(self, text: str) -> set[str]:
         """The distinct words of a text, lower-cased, with disguises undone."""
-        text = text.lower()
+        text = plain_signs(text)
         words = set(text.split())
-        for run in _SPACED.finditer(text):
-            words.add("".join(c for c in run.group() if c not in " .-_*"))
         out = set()
+        for run in _SPACED.finditer(text):
+            if any(c.isalpha() for c in run.group()):
+                out.update(self.decode(_GAPS.sub(" ", run.group())).split())
         for word in words:
             if not word.isalpha():
                 word = word.strip(_TRIM)
@@ -102,6 +139,7 @@ class CharModel:
                     tail = word.rstrip("!$+|@")
                     # Signs repeated at the end are ornament, not letters.
                     word = tail if len(word) - len(tail) > 1 or word.endswith("!") else word
+                    word = word.rstrip(_TRIM)
                     if not word.isalpha() and _DISGUISE.intersection(word) and any(c.isalpha() for c in word):
                         word = self.decode(word)
             if _REPEATED.search(word):
@@ -171,7 +209,7 @@ def char_counts(texts: Iterable[str]) -> Counter:
     """Counts of the character runs, up to ``ORDER`` long, of the words in a-z."""
     words: Counter = Counter()
     for text in texts:
-        words.update(w for w in (x.strip(_TRIM) for x in text.lower().split()) if w.isascii() and w.isalpha())
+        words.update(w for w in (x.strip(_TRIM) for x in plain_signs(text).split()) if w.isascii() and w.isalpha())
     runs: Counter = Counter()
     for word, n in words.items():
         word = f"^{word}$"

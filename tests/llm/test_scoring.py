@@ -41,6 +41,18 @@ def test_disguised_words_are_restored():
     assert model.restore("") == set()
 
 
+def test_spaces_and_signs_around_disguised_words():
+    words = "idiot stupid moron the thing and letter loose idle lot you are a as is it".split()
+    model = toxicity.CharModel(dict(toxicity.char_counts([" ".join(words)] * 50)))
+    for shown, meant in [
+        ("a s t u p i d", "stupid"), ("i d ! o t", "idiot"), ("$ t u p i d", "stupid"), ("st up id", "stupid"), ("i d i o t !", "idiot"),
+        ("¡idiota!", "idiota"), ("“idiot”", "idiot"), ("idiot—you", "idiot"), ("«1d10t».", "idiot"), ("id\u00adiot", "idiot"),
+    ]:
+        assert meant in model.restore(f"such {shown} here"), (shown, model.restore(shown))
+    assert model.restore("it is as it is") == {"it", "is", "as"}
+    assert len(model.restore("a " * 100_000)) < 100
+
+
 def test_toxicity_is_learned_and_found_in_disguise(spark, odd_docs, no_docs):
     neutral = [f"word{chr(97 + i % 26)} thing{chr(97 + i // 26)} and some more of item{chr(97 + i % 7)}" for i in range(300)]
     rows = [(i, t + (" you idiot" if i % 5 == 0 else ""), int(i % 5 == 0)) for i, t in enumerate(neutral)]
