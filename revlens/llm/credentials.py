@@ -3,13 +3,18 @@
 Three kinds of match stand on their own: an assignment of a long value to a
 password-like name, an access key id, and a long run of hexadecimal digits.
 Three weaker kinds are too common alone: a 40-character key, a short assigned
-value, and the address of a service.  They are reported only where the parts
-that complete them lie within ``reach`` characters: an access id or address
-for a key or a short value, and an access id with a secret for an address.
+value, and the address of a service.  They are reported only where they are
+linked to the parts that complete them: an access id or address for a key or a
+short value, and an access id with a secret for an address.
+
+Parts are linked if they stand on different lines of one block, however long
+it is; blank lines part blocks.  That holds for settings with comments between
+them.  A long line has no such layout: parts on one line, like parts of
+different blocks, are linked if at most ``reach`` characters lie between them.
 
 Everything runs as built-in DataFrame functions.  Texts are split at the
-matches, the lengths of the pieces add up to positions, and the join of the
-parts by distance is a range window over each text's parts.
+matches, and the lengths and lines of the pieces add up to positions.  Parts
+are linked by windows over each text's parts.
 """
 
 from __future__ import annotations
@@ -34,23 +39,28 @@ REACH = 200
 PLACEHOLDER = "[REDACTED]"
 
 
-_PART = "array<struct<kind:int,nth:int,step:int,size:int,fits:boolean>>"
+_PART = "array<struct<kind:int,nth:int,step:int,size:int,fits:boolean,lines:int,breaks:int>>"
+#: Blank lines; no match holds a line break, so every kind counts the same ones.
+_BREAK = r"\n(?:[\x20\t\r]*\n)+"
 
 
 def _matches(text: Column, number: int) -> Column:
-    """All matches of one kind as ``(kind, nth, step, size, fits)``; ``step``: from the end of the match before."""
+    """All matches of one kind with their ``step``, ``lines`` and ``breaks`` from the end of the match before."""
     _, pattern, group, least, most = KINDS[number]
     whole, decides = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
     before = F.split(text, pattern, -1)
 
     def part(hit: Column, i: Column) -> Column:
         n = F.length(F.get(decides, i))
+        gap = F.get(before, i)
         return F.struct(
             F.lit(number).alias("kind"),
             i.alias("nth"),
-            (F.length(F.get(before, i)) + F.length(hit)).alias("step"),
+            (F.length(gap) + F.length(hit)).alias("step"),
             F.length(hit).alias("size"),
             (n.between(least, most) if most else n >= least).alias("fits"),
+            (F.length(gap) - F.length(F.replace(gap, F.lit("\n"), F.lit("")))).alias("lines"),
+            F.regexp_count(gap, F.lit(_BREAK)).alias("breaks"),
         )
 
     return F.when(text.rlike(pattern), F.transform(whole, part)).otherwise(F.array().cast(_PART))
@@ -70,25 +80,33 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     and text give one row; the same id with another text gives its own.
     """
     rows = Window.partitionBy("id", "key")
+    so_far = Window.partitionBy("id", "key", "kind").orderBy("nth")
     parts = (
         docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("key"), F.concat(*[_matches(F.col(text_col), k) for k in range(len(KINDS))]).alias("parts"))
         .where(F.size("parts") > 0)
         .dropDuplicates(["id", "key"])
         .select("id", "key", F.explode("parts").alias("p"))
         .select("id", "key", "p.*")
-        .withColumn("end", F.sum("step").over(Window.partitionBy("id", "key", "kind").orderBy("nth")).cast("int"))
+        .withColumn("end", F.sum("step").over(so_far).cast("int"))
+        .withColumn("line", F.sum("lines").over(so_far))
+        .withColumn("block", F.sum("breaks").over(so_far))
         .withColumn("start", F.col("end") - F.col("size"))
         .where("fits")
     )
     names = F.array(*[F.lit(k[0]) for k in KINDS])
     parts = parts.withColumn("kind_name", F.get(names, F.col("kind")))
-    near = rows.orderBy("start").rangeBetween(-reach, reach)
     strong = F.col("kind_name").isin(*STRONG)
+    before = rows.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = rows.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
 
     def nearby(*kinds: str) -> Column:
-        return F.coalesce(F.max(F.col("kind_name").isin(*kinds)).over(near), F.lit(False))
+        one = F.col("kind_name").isin(*kinds)
+        in_block, on_line = (F.count(F.when(one, 1)).over(Window.partitionBy("id", "key", c)) for c in ("block", "line"))
+        reached = F.max(F.when(one, F.col("end"))).over(before) >= F.col("start") - reach
+        reaches = F.min(F.when(one, F.col("start"))).over(after) <= F.col("end") + reach
+        return (in_block > on_line) | F.coalesce(reached, F.lit(False)) | F.coalesce(reaches, F.lit(False))
 
-    covered = F.max(F.when(strong, F.col("end"))).over(rows.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    covered = F.max(F.when(strong, F.col("end"))).over(before)
     linked = (
         F.when(F.col("kind_name") == "endpoint", nearby("access") & nearby("assign", "hex", "key", "short"))
         .otherwise(nearby("access", "endpoint"))

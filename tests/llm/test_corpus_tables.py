@@ -60,6 +60,19 @@ def test_weak_parts_need_their_complement(spark):
     assert spans(spark, near) == [f"access:0:20,key:21:61,endpoint:{at}:{at + 22}"]
 
 
+def test_parts_of_one_block_are_linked_over_any_distance(spark):
+    # Made-up settings.
+    comments = "# a comment on the settings\n" * 30
+    assert [x.split(":")[0] for x in spans(spark, f"id = {ACCESS}\n{comments}aws_secret_access_key = {KEY}\n")[0].split(",")] == ["access", "key"]
+    assert spans(spark, f"id = {ACCESS}\n{comments}\n \nother = {KEY}\n") == [f"access:5:{5 + len(ACCESS)}"]
+
+
+def test_distance_runs_from_end_to_start(spark):
+    # Made-up secret, longer than the distance that links parts.
+    found = spans(spark, f"password={'Zz' * 150} https://s3.example.com/x {ACCESS}")[0]
+    assert [x.split(":")[0] for x in found.split(",")] == ["assign", "endpoint", "access"]
+
+
 def test_redaction_keeps_everything_else(spark, odd_docs):
     text = f"a {ACCESS} b 0123456789abcdef0123 c"
     docs = spark.createDataFrame([(1, text, "k"), (1, "clean", "k"), (2, None, "k")], "doc_id long, text string, spans string")
