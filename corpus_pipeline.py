@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import credentials, decontamination, language_id, near_duplicates, source_mixing
-from revlens.session import scratch_path
+from revlens.session import scratch_path, stored
 from revlens.sources.tables import read_table
 
 
@@ -30,8 +30,14 @@ def _with_key(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters; profiles come from the documents' own language column."""
-    profiles = language_id.language_profiles(docs)
+    """Drop texts without letters; profiles come from the documents' own language column.
+
+    Where no document names its language there is nothing to compare with, and
+    every text that holds a letter stays.
+    """
+    profiles = stored(language_id.language_profiles(docs))
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     said = language_id.identify(docs, profiles)
     return said.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 

@@ -107,6 +107,13 @@ def test_pipeline_stages(spark, tmp_path):
     assert got[4]["text"] == f"{long('ef')} [REDACTED]" and got[4]["n_chars"] == len(got[4]["text"])
 
 
+def test_documents_without_any_language_label_stay(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == odd_docs.columns
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 1, 2, 6, 8]
+
+
 def test_stages_take_missing_and_repeated_ids(spark, odd_docs, tmp_path):
     spark.createDataFrame([(1, "nothing that any document holds")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = odd_docs
