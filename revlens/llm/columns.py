@@ -12,6 +12,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 #: A word: a maximal run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: White space beyond ASCII, for use in a character class.
+WIDE_SPACES = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves ``fold`` modulo ``folds``.
@@ -61,3 +64,15 @@ def add_from_text(
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *made], names=names)
 
     return docs.mapInArrow(run, schema)
+
+
+def text_blocks(texts: Sequence[str | None], length: int = 1 << 22) -> Iterator[Sequence[str | None]]:
+    """Successive texts of about ``length`` characters together; a longer one ends its block."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= length:
+            yield texts[first : i + 1]
+            first, size = i + 1, 0
+    if first < len(texts):
+        yield texts[first:]

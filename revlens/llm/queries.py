@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from revlens.llm import (
     language_id,
     near_duplicates,
     source_mixing,
+    target_sampling,
+    token_alignment,
     top_k_search,
     toxicity,
     word_model,
+    word_pieces,
 )
 from revlens.llm.columns import in_fold, labelled_sample
 from revlens.sources.tables import read_table
@@ -101,3 +106,40 @@ def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.when(F.col("spans").isNull(), 0).otherwise(F.size(those(k))).cast("long").alias(f"n_{k}") for k in credentials.STRONG]
     strong = text(those(*credentials.STRONG))
     return joined.select("doc_id", *counts, F.sha2(strong, 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for the likeness of their words to the benchmark's; the others are unranked."""
+    return target_sampling.sample_like_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10)
+
+
+def _tokenizer(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_word_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's tokens, and of the text that they decode to.
+
+    The vocabulary file lies in ``tokenizer_dir``, by default that of the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    file = _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    encoded = word_pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), file).drop("text")
+    return word_pieces.decode(encoded, file).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their pairs are in all of them.
+
+    The vocabulary files are found as for ``document_word_pieces``.
+    """
+    files = [_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
