@@ -46,12 +46,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     return texts.join(F.broadcast(chosen), "id").select("text", "label")
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that none has more than ``rows`` rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows or max(1, batch.num_rows)):
+            yield batch.slice(start, rows)
+
+
 def add_from_text(
-    docs: DataFrame, text_col: str, added: dict[str, DataType], compute: Callable[[list[str | None]], Sequence]
+    docs: DataFrame,
+    text_col: str,
+    added: dict[str, DataType],
+    compute: Callable[[list[str | None]], Sequence],
+    rows: int | None = None,
 ) -> DataFrame:
     """Add columns that ``compute`` finds for a list of texts, one sequence per column.
 
     Columns of ``docs`` that have a new name are replaced; all others stay.
+    At most ``rows`` texts are given at a time, or as many as Spark sends.
     """
     at_text = docs.columns.index(text_col)
     kept = [i for i, c in enumerate(docs.columns) if c not in added]
@@ -59,7 +71,7 @@ def add_from_text(
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, rows):
             made = [pa.array(x) for x in compute(batch.column(at_text).to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *made], names=names)
 

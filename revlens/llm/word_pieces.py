@@ -27,10 +27,12 @@ from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
 from revlens.llm.bpe_trie import Merges, encode_words
-from revlens.llm.columns import WIDE_SPACES, add_from_text, text_blocks
+from revlens.llm.columns import WIDE_SPACES, add_from_text, in_slices, text_blocks
 
-#: Distinct runs of characters whose tokens a task remembers with their words, about 120 MB.
-HELD_RUNS = 400_000
+#: Distinct runs of characters whose tokens a task remembers with their words, about 90 MB.
+HELD_RUNS = 300_000
+#: Texts that are encoded or decoded at a time.
+ROWS = 1000
 #: Runs that are cleaned and cut into words at once.
 CUT_TOGETHER = 200
 
@@ -123,7 +125,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
         ends = np.cumsum([0, *map(len, found)])
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *found])))]
 
-    return add_from_text(docs, text_col, {ids_col: ArrayType(IntegerType())}, compute)
+    return add_from_text(docs, text_col, {ids_col: ArrayType(IntegerType())}, compute, ROWS)
 
 
 def decode(docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", decoded_col: str = "decoded") -> DataFrame:
@@ -136,7 +138,7 @@ def decode(docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", dec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(sent.value)
         names = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())])
-        for batch in batches:
+        for batch in in_slices(batches, ROWS):
             ids = batch.column(at)
             ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
             written = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(ids.flatten()))
