@@ -37,23 +37,29 @@ def _clip(c: Column) -> Column:
 
 
 def split_by_id(rows: DataFrame, train_share: float = 0.8, key: str = "review_id") -> DataFrame:
-    """Add ``split``: 'train' for the first ``floor(train_share * n)`` rows by ``key``, else 'test'."""
-    n = rows.count()
-    cut = int(train_share * n)
-    positioned = with_positions(rows, key, "__pos")
-    return positioned.withColumn(
-        "split", F.when(F.col("__pos") <= cut, F.lit("train")).otherwise(F.lit("test"))
-    ).drop("__pos")
+    """Add ``split``: 'train' for the first ``floor(train_share * n)`` rows by ``key``, else 'test'.
+
+    Only the keys are sorted, to find the last one of the training rows.
+    """
+    keys = with_positions(rows.select(key), key, "__pos")
+    last = keys.where(F.col("__pos") == int(train_share * keys.count())).first()
+    trained = F.lit(False) if last is None else F.col(key) <= last[key]
+    return rows.withColumn("split", F.when(trained, "train").otherwise("test"))
 
 
-def stars_from_text(current: DataFrame, num_features: int = 1 << 16, reg: float = 0.1) -> DataFrame:
+def stars_from_text(
+    rated: DataFrame, new: DataFrame | None = None, num_features: int = 1 << 16, reg: float = 0.1
+) -> DataFrame:
     """``(review_id, predicted, split)`` for every current review with text.
 
-    ``num_features`` hash buckets keep every task's gradient and document
+    The reviews in ``rated`` are split and learned from; those in ``new`` are
+    only scored, with the split 'new'.  ``num_features`` hash buckets keep every task's gradient and document
     frequency arrays small (64k doubles); IDF weights already put the
     features on a common scale, so no per-feature standardisation pass runs.
     """
-    rows = split_by_id(current.where(F.col("text").isNotNull()).select("review_id", "text", "stars"))
+    rows = split_by_id(rated.where(F.col("text").isNotNull()).select("review_id", "text", "stars"))
+    if new is not None:
+        rows = rows.unionByName(new.where(F.col("text").isNotNull()).select("review_id", "text", "stars", F.lit("new").alias("split")))
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="terms", pattern=r"\p{L}+", gaps=False, toLowercase=True),

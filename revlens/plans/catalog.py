@@ -1,4 +1,4 @@
-"""Catalogue jobs: each reads the ``book_lines`` table of a data folder.
+"""Catalogue jobs: each reads the ``book_lines`` table of a data folder, ``books_parse`` that of ``catalogue_lines``.
 
 Every function takes ``(spark, data_dir)`` plus optional parameters and
 returns a DataFrame.  Books are the valid lines parsed by
@@ -27,8 +27,8 @@ def _books(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataF
 
 
 def books_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All lines parsed strictly: the job fails on the first invalid line."""
-    return book_source.parse_books(_lines(spark, data_dir), on_error="fail")
+    """The lines of the curated catalogue parsed strictly: the job fails on the first invalid line."""
+    return book_source.parse_books(read_table(spark, data_dir, "catalogue_lines"), on_error="fail")
 
 
 def books_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

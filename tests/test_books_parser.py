@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from revlens.plans import catalog
 from revlens.sources import books as B
 
 GOOD = [
@@ -84,3 +85,10 @@ def test_tokeniser_runs_in_one_plan_node(spark):
     plan = books._jdf.queryExecution().executedPlan().toString()
     nodes = [line for line in plan.splitlines() if "regexp_extract_all" in line]
     assert len(nodes) == 1
+
+
+def test_strict_job_takes_the_curated_catalogue_and_no_broken_line(spark, sf001):
+    assert catalog.books_parse(spark, sf001).count() == spark.read.parquet(f"{sf001}/catalogue_lines.parquet").count()
+    broken = spark.read.parquet(f"{sf001}/book_lines.parquet")
+    with pytest.raises(Exception, match="invalid book line"):
+        B.parse_books(broken, on_error="fail").select("book_title").collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import models as M
 from revlens.operators.current import current_reviews
+from revlens.plans import models as MP
 
 
 def test_split_is_first_80_percent_by_id(spark):
@@ -58,3 +59,16 @@ def test_rating_model_beats_business_offset_baseline(spark, data_root, folder):
     ).first()
     assert model_rmse <= 0.95 * base_rmse
     assert scored.where((F.col("predicted") < 1) | (F.col("predicted") > 5)).count() == 0
+
+
+def test_text_model_meets_its_error_limit_on_partner_reviews(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    scored = MP.stars_from_text_model(spark, folder)
+    counts = {(r["source"], r["split"]): r["count"] for r in scored.groupBy("source", "split").count().collect()}
+    partner, own = (current_reviews(spark.read.parquet(f"{folder}/{t}.parquet")).where("text IS NOT NULL") for t in ("partner_reviews", "reviews"))
+    n = partner.count()
+    assert counts == {("partner_reviews", "train"): n * 4 // 5, ("partner_reviews", "test"): n - n * 4 // 5, ("reviews", "new"): own.count()}
+    rated = scored.join(partner.select("review_id", "stars"), "review_id").where("stars IS NOT NULL")
+    mean = rated.where("split = 'train'").agg(F.avg("stars")).first()[0]
+    error, plain = rated.where("split = 'test'").agg(F.avg(F.abs(F.col("predicted") - F.col("stars"))), F.avg(F.abs(mean - F.col("stars")))).first()
+    assert error <= 0.9 * plain

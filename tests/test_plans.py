@@ -25,13 +25,16 @@ def test_no_cross_products_or_python(spark, sf0001, job):
         assert bad not in plan
 
 
-def test_review_scan_reads_only_needed_columns(spark, sf0001):
-    df = rq.famous_businesses(spark, sf0001)
-    text = df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
-    assert "ReadSchema: struct<review_id:string,user_id:string,business_id:string>" in text
-    assert "GreaterThan(review_count,1000)" in text
+def _formatted(spark, df) -> str:
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_scans_read_only_needed_columns_and_rows(spark, sf0001):
+    reviews = _formatted(spark, rq.famous_businesses(spark, sf0001))
+    assert "ReadSchema: struct<review_id:string,user_id:string,business_id:string>" in reviews
+    # The influencers are stored before they are joined; their own plan shows the filter.
+    assert "GreaterThan(review_count,1000)" in _formatted(spark, rq.influencers(spark, sf0001))
 
 
 def test_reviews_aggregated_before_dimension_join(spark, sf0001):
