@@ -4,8 +4,10 @@ Three kinds of match stand on their own: an assignment of a long value to a
 password-like name, an access key id, and a long run of hexadecimal digits.
 Three weaker kinds are too common alone: a 40-character key, a short assigned
 value, and the address of a service.  They are reported only where they are
-linked to the parts that complete them: an access id or address for a key or a
-short value, and an access id with a secret for an address.
+linked to the parts that complete them: an access id for a key or a short value,
+and an access id with a secret for an address.  An address completes a key or a
+short value only where both stand in lines laid out as settings, a name and its
+value alone; prose often mentions an address near a word like "secret".
 
 Parts are linked if they stand on different lines of one block, however long
 it is; blank lines part blocks.  That holds for settings with comments between
@@ -39,14 +41,19 @@ REACH = 200
 PLACEHOLDER = "[REDACTED]"
 
 
-_PART = "array<struct<kind:int,nth:int,step:int,size:int,fits:boolean,lines:int,breaks:int>>"
+_PART = "array<struct<kind:int,nth:int,step:int,size:int,fits:boolean,lines:int,breaks:int,setting:boolean>>"
 #: Blank lines; no match holds a line break, so every kind counts the same ones.
 _BREAK = r"\n(?:[\x20\t\r]*\n)+"
+#: What a settings line holds before a match that includes its name, before any other, and after a match.
+_INDENT = r"""[\x20\t]*(?:export\x20+)?["']?[A-Za-z0-9_.-]*"""
+_NAMED = _INDENT + r"""(?<=[A-Za-z0-9])["']?\x20*[:=]\x20*["']?"""
+_REST = r"""^(?:[/?#][^\s"']*)?["']?[\x20\t,;]*(?:\r?\n|$)"""
 
 
 def _matches(text: Column, number: int) -> Column:
     """All matches of one kind with their ``step``, ``lines`` and ``breaks`` from the end of the match before."""
     _, pattern, group, least, most = KINDS[number]
+    lead = (_INDENT if group else _NAMED) + "$"
     whole, decides = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
     before = F.split(text, pattern, -1)
 
@@ -61,6 +68,7 @@ def _matches(text: Column, number: int) -> Column:
             (n.between(least, most) if most else n >= least).alias("fits"),
             (F.length(gap) - F.length(F.replace(gap, F.lit("\n"), F.lit("")))).alias("lines"),
             F.regexp_count(gap, F.lit(_BREAK)).alias("breaks"),
+            ((gap.rlike(r"\n" + lead) | ((i == 0) & gap.rlike("^" + lead))) & F.get(before, i + 1).rlike(_REST)).alias("setting"),
         )
 
     return F.when(text.rlike(pattern), F.transform(whole, part)).otherwise(F.array().cast(_PART))
@@ -99,8 +107,8 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     before = rows.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
     after = rows.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
 
-    def nearby(*kinds: str) -> Column:
-        one = F.col("kind_name").isin(*kinds)
+    def nearby(*kinds: str, setting: bool = False) -> Column:
+        one = F.col("kind_name").isin(*kinds) & (F.col("setting") if setting else F.lit(True))
         in_block, on_line = (F.count(F.when(one, 1)).over(Window.partitionBy("id", "key", c)) for c in ("block", "line"))
         reached = F.max(F.when(one, F.col("end"))).over(before) >= F.col("start") - reach
         reaches = F.min(F.when(one, F.col("start"))).over(after) <= F.col("end") + reach
@@ -109,7 +117,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     covered = F.max(F.when(strong, F.col("end"))).over(before)
     linked = (
         F.when(F.col("kind_name") == "endpoint", nearby("access") & nearby("assign", "hex", "key", "short"))
-        .otherwise(nearby("access", "endpoint"))
+        .otherwise(nearby("access") | (F.col("setting") & nearby("endpoint", setting=True)))
     )
     reported = parts.withColumn(
         "reported", strong | (linked & (F.coalesce(covered, F.lit(0)) <= F.col("start")))

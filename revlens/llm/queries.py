@@ -35,12 +35,13 @@ def target_like_documents(spark: SparkSession, folder: str, most_good: int = 50_
     """Documents sampled for their likeness to those labelled as good.
 
     The sample is as large a share of all documents as good ones have among
-    the labels.  The target model learns from at most ``most_good`` of the good
-    documents, those whose ids hash lowest; all documents are scored.
+    the labels, and all of them where nothing is labelled.  The target model
+    learns from at most ``most_good`` of the good documents, those whose ids
+    hash lowest; all documents are scored.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels")
-    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 1.0
+    share = labels.agg(F.coalesce(F.avg(F.col("quality").cast("double")), F.lit(1.0))).first()[0]
     target = labelled_sample(docs, labels.where("quality = 1"), "doc_id", "text", "quality", most=most_good)
     return importance.resample(docs, target, share)
 

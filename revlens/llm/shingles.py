@@ -85,12 +85,12 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.concatenate([[0], np.searchsorted(starts, text_ends + 1)])
 
 
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
+def shingle_hashes(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
     """One hash per shingle of a text with these word hashes, in text order, repeats kept."""
     n = len(words)
     if n == 0:
         return words
-    width = min(n, WIDTH)
+    width = min(n, width)
     total = words[: n - width + 1] * _PLACE[0]
     for k in range(1, width):
         total = total + words[k : n - width + 1 + k] * _PLACE[k]

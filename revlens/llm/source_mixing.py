@@ -6,9 +6,10 @@ shared among the others, again by weight.  Within a source every document is
 expected ``target / size of source`` times.  The documents stand in order of
 size, their expected copies are summed along that order from one random
 offset, and a document is emitted once for every whole number its step
-crosses.  So a document appears ``floor`` or ``ceil`` of its expected copies,
-and as neighbours are of like size, the words taken from a source miss its
-target by no more than about its longest document.
+crosses.  So a document appears ``floor`` or ``ceil`` of its expected copies.
+The few longest documents of a source are drawn first, and the others share what
+is then left of its target, so a single very long document cannot make the
+source miss it.
 
 The running sums need no task that sees a whole source: rows are spread by
 ranges of (source, size), numbered within each range, and shifted by the
@@ -27,8 +28,8 @@ from revlens.session import checkpoint_root
 
 #: A table of ranges with at most this many rows is shipped to every task.
 SHIPPED_ROWS = 50_000
-#: Random offsets drawn for a source, of which one is used.
-OFFSETS = 16
+#: Of each source, so many of its longest documents are drawn before the others.
+LONGEST = 100
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
@@ -99,28 +100,37 @@ def mix_copies(
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         ranges.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .withColumn("source_rows", F.sum("n").over(Window.partitionBy("source")))
         .alias("r")
         .join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-        .select(F.col("r.source").alias("in_source"), F.col("part").alias("in_part"), "first_row", "before", "source_size", "target")
+        .select(F.col("r.source").alias("in_source"), F.col("part").alias("in_part"), "first_row", "before", "source_rows", "source_size", "target")
     )
     small = ranges.count() <= SHIPPED_ROWS
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     place = F.col("row") - F.col("first_row") + F.col("before")
 
-    def copies(offset: Column) -> Column:
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1 << 30)) / float(1 << 30)
+
+    def copies(rate: Column) -> Column:
         return F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)
 
     def in_place(ranges: DataFrame) -> DataFrame:
         ranges = F.broadcast(ranges) if small else ranges
         return spread.join(ranges, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("in_source")))
 
-    # One offset for each source: of a few random ones, that which takes nearest to the target.
-    drawn = [F.pmod(F.xxhash64(F.lit(seed), F.lit(i), F.col("source")), F.lit(1 << 30)) / float(1 << 30) for i in range(OFFSETS)]
-    taken = in_place(placed).groupBy("source", "target").agg(*[F.sum(copies(u) * F.col("size")).alias(f"taken_{i}") for i, u in enumerate(drawn)])
-    best = F.least(*[F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")).alias("miss"), u.alias("offset")) for i, u in enumerate(drawn)])
-    offsets = taken.select(F.col("source").alias("for_source"), best["offset"].alias("offset"))
-    placed = placed.join(offsets, F.col("in_source").eqNullSafe(F.col("for_source"))).checkpoint()
+    is_long = place >= F.col("source_rows") - LONGEST
+    drawn = in_place(placed).where(is_long).groupBy(F.col("source").alias("for_source")).agg(
+        F.sum(copies(rate) * F.col("size")).alias("long_taken"), F.sum("size").alias("long_size")
+    )
+    rest = F.col("source_size") - F.col("long_size")
+    wanted = F.when(rest > 0, (F.col("target") - F.col("long_taken")) / rest).otherwise(0.0)
+    placed = (
+        placed.join(drawn, F.col("in_source").eqNullSafe(F.col("for_source")))
+        .withColumn("rest_rate", F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), wanted)))
+        .checkpoint()
+    )
     return in_place(placed).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", copies(F.col("offset")).cast("int").alias("copies"),
+        F.col("id").alias(id_col), "size", "source_size", "target",
+        F.when(is_long, copies(rate)).otherwise(copies(F.col("rest_rate"))).cast("int").alias("copies"),
         *[F.col("carried")[c].alias(c) for c in carry],
     )

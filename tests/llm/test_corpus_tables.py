@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from revlens.llm import queries
 from revlens.llm.credentials import described, find_credentials, redact
 from revlens.llm.fixity import audit, warc_records
 from revlens.llm.source_mixing import mix_copies, source_targets
@@ -28,6 +30,20 @@ def test_mix_takes_near_its_targets_and_repeats_itself(spark):
     assert max(r[4] for r in first) <= 3
 
 
+def test_a_very_long_document_does_not_miss_the_target(spark):
+    rows = [(i, "w " * (5 + i % 40), f"s{i % 3}") for i in range(3000)] + [(9000, "w " * 20_000, "s0"), (9001, "w " * 15_000, "s1")]
+    mixed = mix_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).withColumn("source", F.col("target"))
+    sums = mixed.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("copies").alias("most")).collect()
+    assert len(sums) == 3
+    assert all(abs(r["taken"] - r["source"]) < 100 and r["most"] <= 3 for r in sums)
+
+
+def test_nothing_good_means_an_empty_sample(spark, tmp_path):
+    spark.createDataFrame([(i, f"text number {i}") for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r["kept"] for r in queries.target_like_documents(spark, str(tmp_path)).collect()} == {False}
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     got = mix_copies(odd_docs).collect()
     assert len(got) == 10 and all(0 <= r["copies"] <= 3 for r in got)
@@ -67,6 +83,27 @@ def test_parts_of_one_block_are_linked_over_any_distance(spark):
     assert spans(spark, f"id = {ACCESS}\n{comments}\n \nother = {KEY}\n") == [f"access:5:{5 + len(ACCESS)}"]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "The secret: nothing beats practice.\nhttps://example.com/practice",
+        "token: optional, see https://example.com/docs",
+        "token: optional\nhttps://example.com/docs",
+        f"See https://example.com for the hash {KEY} of it",
+    ],
+)
+def test_prose_near_an_address_stays(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert redact(docs).first()["text"] == text
+
+
+def test_settings_link_a_short_value_to_its_address(spark):
+    # Made-up settings.
+    text = "# service\nexport API_TOKEN=abc123\nurl = 'https://api.example.com:80/v1'\n"
+    assert spans(spark, text) == [f"short:{text.index('TOKEN')}:{text.index('123') + 3}"]
+    assert spans(spark, text.replace("\nurl", "\n\n" + "# far\n" * 60 + "url")) == []
+
+
 def test_distance_runs_from_end_to_start(spark):
     # Made-up secret, longer than the distance that links parts.
     found = spans(spark, f"password={'Zz' * 150} https://s3.example.com/x {ACCESS}")[0]
@@ -107,6 +144,16 @@ def test_pipeline_stages(spark, tmp_path):
     assert got[4]["text"] == f"{long('ef')} [REDACTED]" and got[4]["n_chars"] == len(got[4]["text"])
 
 
+def test_missing_languages_are_named_and_unwanted_ones_go(spark):
+    english, german = "the house and the garden were quiet while they were there", "das haus und der garten waren ruhig als sie dort waren"
+    rows = [(i, f"{t} {t[i:]}", lang) for i in range(10) for t, lang in ((english, "en"), (german, "de"))]
+    rows += [(20, "they were in the garden", None), (21, "sie waren in der garten", None), (22, "123", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    named = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 20").collect()}
+    assert named == {20: "en", 21: "de"}
+    assert {r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, "", wanted=["de"]).collect()} == {"de"}
+
+
 def test_documents_without_any_language_label_stay(spark, odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")

@@ -107,3 +107,13 @@ def test_items_inside_long_documents(spark):
     assert got == {(0, 0): 1.0, (1, 1): 1.0, (2, 2): 1.0, (3, 3): 1.0, (11, 2): 36 / 41, (12, 9): 1.0}
     assert contained_items(df, wanted.limit(0)).count() == 0
     assert contained_items(df.limit(0), wanted).count() == 0
+
+
+def test_items_of_a_few_words_inside_longer_texts(spark):
+    texts = ["Now, the capital of France is large", "capital of", "france capital of", "the capital", "of France"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, "Capital of France"), (2, "of France"), (3, "the capital of France")], "item_id int, text string")
+    found = contained_items(docs, items)
+    assert found.schema["item_id"].dataType == items.schema["item_id"].dataType
+    # Items of under three words only match the same text.
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (0, 3), (4, 2)}
