@@ -1,6 +1,6 @@
 """Prepare a text corpus for training: five stages, each written before the next one reads it.
 
-1. Texts in no language go.
+1. Texts in no language go; the others get the name of theirs where it is missing.
 2. Of each group of near duplicates, one text stays.
 3. Texts that hold benchmark items go.
 4. Credentials are blacked out; the texts stay.
@@ -13,6 +13,8 @@ told apart by id and text.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +31,20 @@ def _with_key(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.withColumn(ROW, F.xxhash64(*columns))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters; profiles come from the documents' own language column.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Drop texts in no language, or in none of the ``wanted`` ones; name the language where ``lang`` is missing.
 
-    Where no document names its language there is nothing to compare with, and
-    every text that holds a letter stays.
+    Profiles come from the documents' own language column.  Where no document
+    names its language there is nothing to compare with: every text that holds
+    a letter stays, unnamed.
     """
     profiles = stored(language_id.language_profiles(docs))
     if profiles.isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    said = language_id.identify(docs, profiles)
-    return said.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    said = language_id.identify(docs, profiles).where(F.col("lang_pred") != language_id.UNKNOWN)
+    if wanted is not None:
+        said = said.where(F.col("lang_pred").isin(*wanted))
+    return said.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
