@@ -167,10 +167,21 @@ def friend_overlap(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     edges = stored(friend_edges(users))
     visits = stored(reviews.select("user_id", "business_id").dropna().distinct())
-    # Friends without reviews, and users without any, have nothing in common.
     own = visits.select(F.col("user_id").alias("src"), "business_id")
-    theirs = visits.select(F.col("user_id").alias("dst"), "business_id")
-    common = edges.join(own.select("src").distinct(), "src", "left_semi").join(theirs, "dst").join(own, ["src", "business_id"])
+    sizes = stored(visits.groupBy("user_id").agg(F.count("*").alias("n")))
+    # Friends without reviews, and users without any, have nothing in common.
+    pairs = edges
+    for end in ("src", "dst"):
+        pairs = pairs.join(sizes.select(F.col("user_id").alias(end), F.col("n").alias(f"{end}_n")), end)
+    pairs = stored(pairs)
+
+    def look_up(pairs: DataFrame, fewer: str, more: str) -> DataFrame:
+        """Businesses of the one with fewer that the other reviewed too, so that a busy friend is never listed."""
+        mine, theirs = (visits.withColumnRenamed("user_id", end) for end in (fewer, more))
+        return pairs.join(mine, fewer).join(theirs, [more, "business_id"]).select("src", "dst", "business_id")
+
+    fewer_own = F.col("src_n") <= F.col("dst_n")
+    common = look_up(pairs.where(fewer_own), "src", "dst").unionByName(look_up(pairs.where(~fewer_own), "dst", "src"))
     shared = common.groupBy("src").agg(
         F.count_distinct("dst").alias("overlapping_friends"), F.count_distinct("business_id").alias("shared_businesses")
     )

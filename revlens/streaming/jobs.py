@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -217,13 +218,49 @@ def daily_reviews_table(partials: DataFrame) -> DataFrame:
     )
 
 
+def _count_deliveries(late_days: int):
+    def count(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        seen = set(state.get[0].split(",")) if state.exists else set()
+        last_us = 0
+        for frame in frames:
+            fresh = frame[~frame["ingested_us"].astype(str).isin(seen)].drop_duplicates("ingested_us")
+            if len(fresh):
+                new = [int(not seen)] + [0] * (len(fresh) - 1)
+                seen.update(fresh["ingested_us"].astype(str))
+                yield fresh[["review_id", "business_id", "date_us", "stars"]].assign(new_review=new)
+            last_us = max(last_us, int(frame["date_us"].max()))
+        state.update((",".join(seen),))
+        # No delivery of this review can be on time after that.
+        state.setTimeoutTimestamp((last_us // _DAY_US + 1 + late_days) * _DAY_US // 1000 + 1)
+
+    return count
+
+
 def daily_reviews(feed: DataFrame, out_dir: str, late_days: int = 7) -> DataFrame:
     """Reviews per business and day as they arrive, ignoring rows over ``late_days`` late.
 
-    Lateness is judged row by row, whatever order the rows arrive in.
+    Lateness is judged row by row; deliveries of a review may come in any order.
+    What was seen of a review is forgotten once no delivery of it can be on time
+    any more.  For that, files may lag behind the newest delivery by
+    ``late_days`` and a day; rows from farther back are ignored.
     """
-    changes = track_versions(on_time(feed, late_days))
-    return daily_reviews_table(_run_to_partials(changes, out_dir, daily_reviews_partial, _DAILY_PARTIAL))
+    columns = ["review_id", "business_id", "stars", "ingested_at", F.unix_micros("date").alias("date_us"), F.unix_micros("ingested_at").alias("ingested_us")]
+    counted = (
+        on_time(feed, late_days)
+        .withWatermark("ingested_at", f"{late_days + 1} days")
+        .select(*columns)
+        .groupBy("review_id")
+        .applyInPandasWithState(
+            _count_deliveries(late_days),
+            "review_id string, business_id string, date_us long, stars double, new_review int",
+            "seen string", "append", GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    deliveries = counted.withColumn("date", F.timestamp_micros("date_us"))
+    return daily_reviews_table(_run_to_partials(deliveries, out_dir, daily_reviews_partial, _DAILY_PARTIAL))
 
 
 _ALERT_SCHEMA = "business_id string, alert_us long"
@@ -236,15 +273,18 @@ def _alerter(threshold: int):
         if alerted:
             return
         ids = [s for s in seen.split("\n") if s]
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("ingested_us", kind="stable")
-        for r in rows.itertuples(index=False):
-            if r.review_id in ids:
-                continue
-            ids.append(r.review_id)
-            if len(ids) >= threshold:
-                state.update((True, ""))
-                yield pd.DataFrame({"business_id": [key[0]], "alert_us": [r.ingested_us]})
-                return
+        # Of all new reviews, only the earliest ones that are still needed.
+        first: dict[str, int] = {}
+        for frame in frames:
+            for review_id, us in zip(frame["review_id"], frame["ingested_us"]):
+                if review_id not in ids:
+                    first[review_id] = min(us, first.get(review_id, us))
+            first = dict(sorted(first.items(), key=lambda item: item[1])[: threshold - len(ids)])
+        ids += first
+        if len(ids) >= threshold:
+            state.update((True, ""))
+            yield pd.DataFrame({"business_id": [key[0]], "alert_us": [max(first.values())]})
+            return
         state.update((False, "\n".join(ids)))
 
     return alert
@@ -279,23 +319,26 @@ def trending_businesses(feed: DataFrame, out_dir: str, k: int = 3, ended: bool =
     """Per UTC day of arrival, the ``k`` businesses with most distinct reviews.
 
     A day is ranked once a delivery of a later day has come; ``ended`` says
-    that no more will come, which closes the last day too.  Each micro-batch
-    stores its distinct arrivals, so a delivery that comes in a later file
-    still counts for its day.
+    that no more will come, which closes the last day too.  Each day is ranked and
+    stored once; a delivery in a later file counts if its day is still open.
     """
     day_start = F.timestamp_micros(F.floor(F.unix_micros("ingested_at") / _DAY_US) * _DAY_US)
     arrivals = feed.select(day_start.alias("window_start"), "business_id", "review_id")
     seen = _run_to_partials(arrivals, out_dir, DataFrame.distinct, _ARRIVALS)
-    if not ended:
-        newest = seen.agg(F.unix_micros(F.max("window_start"))).first()[0]
-        seen = seen.where(F.unix_micros("window_start") < F.lit(newest))
-    counts = seen.distinct().groupBy("window_start", "business_id").agg(F.count(F.lit(1)).alias("reviews"))
+    newest, ranked_to = seen.agg(F.unix_micros(F.max("window_start"))).first()[0], None
+    rankings = f"{out_dir}/rankings"
+    schema = "window_start timestamp, rank int, business_id string, reviews bigint"
+    with suppress(AnalysisException):  # before the first day is closed
+        ranked_to = seen.sparkSession.read.schema(schema).parquet(rankings).agg(F.unix_micros(F.max("window_start"))).first()[0]
+    start = F.unix_micros("window_start")
+    closed = seen.where((start <= F.lit(newest)) if ended else (start < F.lit(newest)))
+    if ranked_to is not None:
+        closed = closed.where(start > F.lit(ranked_to))
+    counts = closed.distinct().groupBy("window_start", "business_id").agg(F.count(F.lit(1)).alias("reviews"))
     w = Window.partitionBy("window_start").orderBy(F.col("reviews").desc(), F.col("business_id").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("window_start", "rank", "business_id", "reviews")
-    )
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked.select("window_start", "rank", "business_id", "reviews").write.mode("append").parquet(rankings)
+    return seen.sparkSession.read.schema(schema).parquet(rankings)
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:

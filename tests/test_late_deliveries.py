@@ -12,9 +12,15 @@ SCHEMA = (
 )
 
 
+def day(n):
+    return dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
+
+
+def row(i, stars, written, arrived):
+    return (i, "u", "b", stars, 0, 0, 0, "", day(written), day(arrived))
+
+
 def test_late_edits_replace_and_late_files_count(spark, tmp_path):
-    day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
-    row = lambda i, stars, written, arrived: (i, "u", "b", stars, 0, 0, 0, "", day(written), day(arrived))
     files = [
         [row("r1", 1.0, 0, 0), row("r2", 2.0, 10, 10)],
         [row("r1", 5.0, 0, 120)],  # an edit after four months
@@ -24,3 +30,21 @@ def test_late_edits_replace_and_late_files_count(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
         live = jobs.business_rating(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job").first()
         assert (live["reviews"], round(live["mean_stars"], 6)) == [(2, 1.5), (2, 3.5), (3, 3.666667)][n]
+
+
+def test_daily_counts_take_an_older_version_from_a_later_file_and_forget(spark, tmp_path):
+    files = [
+        [row("r1", 5.0, 0, 3)],
+        [row("r1", 1.0, 0, 1), row("r1", 5.0, 0, 3)],  # an older version, and an exact repeat
+        [row("r2", 2.0, 40, 40)],
+        [row("r3", 2.0, 80, 80)],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        daily = jobs.daily_reviews(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job")
+    assert sorted((r["day"].isoformat(), r["deliveries"], r["reviews"], r["mean_stars"]) for r in daily.collect()) == [
+        ("2020-01-01", 2, 1, 3.0), ("2020-02-10", 1, 1, 2.0), ("2020-03-21", 1, 1, 2.0)
+    ]
+    # The first two reviews can have no more deliveries on time.
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/_checkpoint").select("key.review_id").collect()
+    assert {r["review_id"] for r in state} <= {"r2", "r3"}
