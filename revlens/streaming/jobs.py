@@ -224,17 +224,19 @@ def _count_deliveries(late_days: int):
             state.remove()
             return
         seen = set(state.get[0].split(",")) if state.exists else set()
-        last_us = 0
+        written_us = 0
         for frame in frames:
-            fresh = frame[~frame["ingested_us"].astype(str).isin(seen)].drop_duplicates("ingested_us")
-            if len(fresh):
-                new = [int(not seen)] + [0] * (len(fresh) - 1)
-                seen.update(fresh["ingested_us"].astype(str))
-                yield fresh[["review_id", "business_id", "date_us", "stars"]].assign(new_review=new)
-            last_us = max(last_us, int(frame["date_us"].max()))
+            fresh = []
+            for *delivery, us in zip(*(frame[c] for c in ("review_id", "business_id", "date_us", "stars", "ingested_us"))):
+                if str(us) not in seen:
+                    fresh.append((*delivery, int(not seen)))
+                    seen.add(str(us))
+                written_us = max(written_us, delivery[2])
+            if fresh:
+                yield pd.DataFrame(fresh, columns=["review_id", "business_id", "date_us", "stars", "new_review"])
         state.update((",".join(seen),))
         # No delivery of this review can be on time after that.
-        state.setTimeoutTimestamp((last_us // _DAY_US + 1 + late_days) * _DAY_US // 1000 + 1)
+        state.setTimeoutTimestamp((written_us // _DAY_US + 1 + late_days) * _DAY_US // 1000 + 1)
 
     return count
 
