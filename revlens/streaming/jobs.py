@@ -8,8 +8,10 @@ all for an exact repeat.  Its state lives in Spark's checkpointed state
 store, a few numbers per review, and never expires: an edit may come years
 after the review, and a delivery may come in any file.  Each micro-batch's change records are folded
 into per-key partial sums written under the batch id (a replayed batch
-overwrites its own partials), and the live per-business, per-reviewer or
-per-day tables are sums over those partials.
+overwrites its own partials).  Every ``MERGED_PARTS`` partials are merged into
+one larger part, as many of those into a larger one still, and so on.  The live
+per-business, per-reviewer or per-day table is the sum of a few parts,
+however many batches there were.
 
 The per-review bookkeeping needs to retract an earlier version's stars,
 which no built-in streaming aggregate can do, so the tracker is a
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
@@ -33,6 +35,9 @@ from revlens.streaming.feed import run_available
 
 _DAY_US = 86_400_000_000
 
+#: So many parts of one size are merged into one of the next size.
+MERGED_PARTS = 16
+
 # Times pass through Python as microseconds: in the session's time zone, an
 # hour that the clocks repeat would be ambiguous.
 _CHANGE_SCHEMA = (
@@ -103,24 +108,56 @@ def ingest_reviews(feed: DataFrame, out_dir: str) -> DataFrame:
     return _run_to_files(deduped, out_dir)
 
 
-def _run_to_partials(stream: DataFrame, out_dir: str, partial, schema: str) -> DataFrame:
-    """Run ``stream``; each micro-batch's rows are folded by ``partial`` into
-    per-key partial sums written under ``out_dir/partials/batch=<id>``.
+def _part(out_dir: str, level: int, last_batch: int) -> str:
+    """Folder of the sums over the ``MERGED_PARTS ** level`` batches that end with ``last_batch``."""
+    return f"{out_dir}/sums/level={level}/batch={last_batch}"
+
+
+def _parts_of(out_dir: str, batches: int) -> list[str]:
+    """The fewest parts that together hold the first ``batches`` batches."""
+    level = 0
+    while MERGED_PARTS ** (level + 1) <= batches:
+        level += 1
+    parts, held = [], 0
+    for level in range(level, -1, -1):
+        while held + MERGED_PARTS**level <= batches:
+            held += MERGED_PARTS**level
+            parts.append(_part(out_dir, level, held - 1))
+    return parts
 
-    A replayed batch overwrites its own folder, so the partial table stays
-    exact after a restart.  Returns all partials written so far.
+
+def _run_to_partials(stream: DataFrame, out_dir: str, partial, merge, schema: str) -> DataFrame:
+    """Run ``stream`` and return the partial sums of all its batches so far.
+
+    Each micro-batch's rows are folded by ``partial`` into per-key sums, and
+    ``merge`` folds the sums of several batches into one row per key.  A
+    replayed batch overwrites what it wrote, merged parts included, so the sums
+    stay exact after a restart.
     """
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
+        partial(batch).write.mode("overwrite").parquet(_part(out_dir, 0, batch_id))
+        level, width = 0, 1
+        while (batch_id + 1) % (width * MERGED_PARTS) == 0:
+            parts = [_part(out_dir, level, batch_id - n * width) for n in range(MERGED_PARTS)]
+            level, width = level + 1, width * MERGED_PARTS
+            merge(batch.sparkSession.read.schema(schema).parquet(*parts)).write.mode("overwrite").parquet(_part(out_dir, level, batch_id))
 
     run_available(stream.writeStream.outputMode("append").foreachBatch(write_batch), f"{out_dir}/_checkpoint")
-    full_schema = schema + ", batch long"
-    try:
-        return spark.read.schema(full_schema).parquet(f"{out_dir}/partials").drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], full_schema).drop("batch")
+    last = None
+    with suppress(AnalysisException):  # before the first batch
+        last = spark.read.schema(schema + ", batch long").parquet(f"{out_dir}/sums/level=0").agg(F.max("batch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*_parts_of(out_dir, last + 1))
+
+
+def _totals(parts: DataFrame, *keys: str) -> DataFrame:
+    """One row per key: the latest of every time, the sum of every other column."""
+    kinds = dict(parts.dtypes)
+    values = [(F.max(c) if kinds[c] == "timestamp" else F.sum(c)).alias(c) for c in parts.columns if c not in keys]
+    return parts.groupBy(*keys).agg(*values)
 
 
 _BUSINESS_PARTIAL = "business_id string, reviews bigint, sum_stars double, rated bigint"
@@ -135,13 +172,12 @@ def business_rating_partial(changes: DataFrame) -> DataFrame:
     )
 
 
-def business_rating_table(partials: DataFrame) -> DataFrame:
-    """``(business_id, reviews, mean_stars)`` from per-batch partial sums."""
-    rated = F.sum("rated")
-    return partials.groupBy("business_id").agg(
-        F.sum("reviews").cast("bigint").alias("reviews"),
-        F.when(rated > 0, F.sum("sum_stars") / rated).alias("mean_stars"),
-    )
+def business_rating_totals(parts: DataFrame) -> DataFrame:
+    return _totals(parts, "business_id")
+
+
+def _mean_stars() -> Column:
+    return F.when(F.col("rated") > 0, F.col("sum_stars") / F.col("rated")).alias("mean_stars")
 
 
 def business_rating(feed: DataFrame, out_dir: str) -> DataFrame:
@@ -149,8 +185,8 @@ def business_rating(feed: DataFrame, out_dir: str) -> DataFrame:
 
     Each micro-batch adds one partial row per business it touched.
     """
-    partials = _run_to_partials(track_versions(feed), out_dir, business_rating_partial, _BUSINESS_PARTIAL)
-    return business_rating_table(partials)
+    parts = _run_to_partials(track_versions(feed), out_dir, business_rating_partial, business_rating_totals, _BUSINESS_PARTIAL)
+    return business_rating_totals(parts).select("business_id", "reviews", _mean_stars())
 
 
 _REVIEWER_PARTIAL = "user_id string, reviews bigint, last_review timestamp, last_seen timestamp"
@@ -169,22 +205,16 @@ def reviewer_activity_partial(changes: DataFrame) -> DataFrame:
     )
 
 
-def reviewer_activity_table(partials: DataFrame) -> DataFrame:
-    """``(user_id, reviews, last_review, last_seen)`` from per-batch partials."""
-    return partials.groupBy("user_id").agg(
-        F.sum("reviews").cast("bigint").alias("reviews"),
-        F.max("last_review").alias("last_review"),
-        F.max("last_seen").alias("last_seen"),
-    )
+def reviewer_activity_totals(parts: DataFrame) -> DataFrame:
+    return _totals(parts, "user_id")
 
 
 def reviewer_activity(feed: DataFrame, out_dir: str) -> DataFrame:
     """Each reviewer's running review count, last review and last delivery time."""
     users = feed.where(F.col("user_id").isNotNull())
-    partials = _run_to_partials(
-        track_versions(users), out_dir, reviewer_activity_partial, _REVIEWER_PARTIAL
+    return reviewer_activity_totals(
+        _run_to_partials(track_versions(users), out_dir, reviewer_activity_partial, reviewer_activity_totals, _REVIEWER_PARTIAL)
     )
-    return reviewer_activity_table(partials)
 
 
 def on_time(feed: DataFrame, late_days: int = 7) -> DataFrame:
@@ -208,14 +238,8 @@ def daily_reviews_partial(changes: DataFrame) -> DataFrame:
     )
 
 
-def daily_reviews_table(partials: DataFrame) -> DataFrame:
-    """``(business_id, day, deliveries, reviews, mean_stars)`` from per-batch partials."""
-    rated = F.sum("rated")
-    return partials.groupBy("business_id", "day").agg(
-        F.sum("deliveries").cast("bigint").alias("deliveries"),
-        F.sum("reviews").cast("bigint").alias("reviews"),
-        F.when(rated > 0, F.sum("sum_stars") / rated).alias("mean_stars"),
-    )
+def daily_reviews_totals(parts: DataFrame) -> DataFrame:
+    return _totals(parts, "business_id", "day")
 
 
 def _count_deliveries(late_days: int):
@@ -262,7 +286,8 @@ def daily_reviews(feed: DataFrame, out_dir: str, late_days: int = 7) -> DataFram
         )
     )
     deliveries = counted.withColumn("date", F.timestamp_micros("date_us"))
-    return daily_reviews_table(_run_to_partials(deliveries, out_dir, daily_reviews_partial, _DAILY_PARTIAL))
+    parts = _run_to_partials(deliveries, out_dir, daily_reviews_partial, daily_reviews_totals, _DAILY_PARTIAL)
+    return daily_reviews_totals(parts).select("business_id", "day", "deliveries", "reviews", _mean_stars())
 
 
 _ALERT_SCHEMA = "business_id string, alert_us long"
@@ -326,7 +351,7 @@ def trending_businesses(feed: DataFrame, out_dir: str, k: int = 3, ended: bool =
     """
     day_start = F.timestamp_micros(F.floor(F.unix_micros("ingested_at") / _DAY_US) * _DAY_US)
     arrivals = feed.select(day_start.alias("window_start"), "business_id", "review_id")
-    seen = _run_to_partials(arrivals, out_dir, DataFrame.distinct, _ARRIVALS)
+    seen = _run_to_partials(arrivals, out_dir, DataFrame.distinct, DataFrame.distinct, _ARRIVALS)
     newest, ranked_to = seen.agg(F.unix_micros(F.max("window_start"))).first()[0], None
     rankings = f"{out_dir}/rankings"
     schema = "window_start timestamp, rank int, business_id string, reviews bigint"

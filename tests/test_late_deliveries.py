@@ -1,4 +1,4 @@
-"""The live rating table when edits and deliveries come late."""
+"""The live tables when edits and deliveries come late, and over many batches."""
 
 from __future__ import annotations
 
@@ -48,3 +48,16 @@ def test_daily_counts_take_an_older_version_from_a_later_file_and_forget(spark,
     # The first two reviews can have no more deliveries on time.
     state = spark.read.format("statestore").load(f"{tmp_path}/job/_checkpoint").select("key.review_id").collect()
     assert {r["review_id"] for r in state} <= {"r2", "r3"}
+
+
+def test_sums_of_many_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGED_PARTS", 2)
+    for n in range(7):
+        rows = [row(f"r{n}", float(n % 5 + 1), n, n), row("r0", float(n % 5 + 1), 0, n)]  # r0 is edited each day
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        if n in (2, 6):  # the second run goes on from the first
+            live = jobs.business_rating(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job")
+            stars = [float(i % 5 + 1) for i in [n, *range(1, n + 1)]]
+            assert [tuple(r) for r in live.collect()] == [("b", n + 1, sum(stars) / len(stars))]
+    parts = {"/".join(f.split("/")[-3:-1]) for f in live.inputFiles()}
+    assert parts == {"level=2/batch=3", "level=1/batch=5", "level=0/batch=6"}
