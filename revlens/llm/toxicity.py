@@ -6,8 +6,11 @@ noisy output of a channel: every character has a few readings, which make a
 lattice, and Viterbi decoding finds the reading that is likeliest under a
 character language model.  In a run of three or more pieces of one or two
 characters, each space may part words or be part of the disguise; the model
-decides that too.  A word without disguise has one reading and is
-taken as it is.  The restored words are then scored.
+decides that too.  So it does for an unknown word with a double letter, and for
+two pieces of any length that make a known word where at least one of them is
+none; known words are those that the labelled sample repeats.  A word without
+disguise has one reading and is taken as it is.  The restored words are then
+scored.
 
 Scoring adds up the evidence of word beginnings and whole words that favour
 toxic texts, as log-odds; inflected forms share their beginning.  Both models
@@ -39,7 +42,7 @@ _PIECE, _GAP = r"(?:[^\W_]|[@$!|+]){1,2}", r"[\s.\-_*]{1,3}"
 _SPACED = re.compile(rf"(?<![\w@$!|+'.\-*]){_PIECE}(?:{_GAP}{_PIECE}){{2,}}(?![\w@$|+'])")
 _GAPS = re.compile(_GAP)
 _FOREIGN = re.compile(r"[^\w\s\x00-\x7F]")
-_REPEATED = re.compile(r"([^\W\d_])\1\1")
+_REPEATED, _DOUBLED = re.compile(r"([^\W\d_])\1\1"), re.compile(r"([a-z])\1")
 _TRIM = "\"'.,;:?()[]{}<>&%#*~-_=/\\^`"
 #: Log-probabilities of the channel: a letter shown as a look-alike, a letter written once more,
 #: a space put between two single characters of a word or next to a longer piece, and a sign that is no letter.
@@ -70,6 +73,7 @@ class CharModel:
     def __init__(self, counts: dict[str, int]):
         self.counts = counts
         self.total = sum(n for g, n in counts.items() if len(g) == 1) or 1
+        self.words = {g[1:-1] for g in counts if len(g) > 2 and g[0] == "^" and g[-1] == "$"}
         self.decoded: dict[str, str] = {}
 
     def log_prob(self, context: str, char: str) -> float:
@@ -81,6 +85,16 @@ class CharModel:
             back += math.log(0.4)
         return back + math.log((self.counts.get(char, 0) + 0.5) / (self.total + 20))
 
+    def rejoined(self, tokens: list[str], unknown: set[str]) -> set[str]:
+        """Known words that stand in two successive tokens, at least one of them unknown."""
+        out = set()
+        places = [i for i, token in enumerate(tokens) if token in unknown]
+        for first, second in {pair for i in places for pair in zip(tokens[max(i - 1, 0) : i + 1], tokens[max(i - 1, 0) + 1 : i + 2])}:
+            first, second = first.lstrip(_TRIM), second.rstrip(_TRIM)
+            if first and second and first + second in self.words:
+                out.update(self.decode(f"{first} {second}").split())
+        return out
+
     def decode(self, shown: str) -> str:
         """The likeliest reading of a disguised word, or of pieces with spaces between them."""
         known = self.decoded.get(shown)
@@ -127,8 +141,10 @@ class CharModel:
     def restore(self, text: str) -> set[str]:
         """The distinct words of a text, lower-cased, with disguises undone."""
         text = plain_signs(text)
-        words = set(text.split())
-        out = set()
+        tokens = text.split()
+        words = set(tokens)
+        unknown = {w for w in words - self.words if w.isascii() and (bare := w.strip(_TRIM)).isalpha() and bare not in self.words}
+        out = self.rejoined(tokens, unknown)
         for run in _SPACED.finditer(text):
             if any(c.isalpha() for c in run.group()):
                 out.update(self.decode(_GAPS.sub(" ", run.group())).split())
@@ -144,6 +160,8 @@ class CharModel:
                         word = self.decode(word)
             if _REPEATED.search(word):
                 word = self.decode(word)
+            elif word not in self.words and _DOUBLED.search(word):
+                out.add(self.decode(word))
             out.add(word)
         out.discard("")
         return out
@@ -206,7 +224,7 @@ def _counted(rows: DataFrame, count) -> DataFrame:
 
 
 def char_counts(texts: Iterable[str]) -> Counter:
-    """Counts of the character runs, up to ``ORDER`` long, of the words in a-z."""
+    """Counts of the words in a-z, between ``^`` and ``$``, and of their character runs up to ``ORDER`` long."""
     words: Counter = Counter()
     for text in texts:
         words.update(w for w in (x.strip(_TRIM) for x in plain_signs(text).split()) if w.isascii() and w.isalpha())
@@ -216,6 +234,8 @@ def char_counts(texts: Iterable[str]) -> Counter:
         for k in range(1, ORDER + 1):
             for i in range(len(word) - k + 1):
                 runs[word[i : i + k]] += n
+        if len(word) > ORDER:
+            runs[word] += n
     return runs
 
 
@@ -252,8 +272,9 @@ def fit(
     spark = docs.sparkSession
     checkpoint_root(spark)
     sample = one_of_similar(labelled_sample(docs, labels, id_col, text_col, label_col, most_labels)).checkpoint()
-    # At most 28**4 different runs: letters of a-z and two edges.
-    model = CharModel({r["what"]: r["n"] for r in _counted(sample, char_counts).collect()})
+    # At most 28**4 different runs (letters of a-z and two edges), and the words that the sample repeats.
+    counts = _counted(sample, char_counts).where((F.length("what") <= ORDER) | (F.col("n") > 1))
+    model = CharModel({r["what"]: r["n"] for r in counts.collect()})
     held = spark.sparkContext.broadcast(model)
 
     def in_texts(texts: list[str]) -> Counter:

@@ -53,6 +53,16 @@ def test_spaces_and_signs_around_disguised_words():
     assert len(model.restore("a " * 100_000)) < 100
 
 
+def test_unknown_words_are_read_without_doubled_letters_and_gaps():
+    words = "idiot stupid moron the thing and letter loose lose idle lot you are of off such here".split()
+    model = toxicity.CharModel(dict(toxicity.char_counts([" ".join(words)] * 50)))
+    for shown, meant in [("stuupid", "stupid"), ("idi ot", "idiot"), ("(stu pid)", "stupid"), ("moroon", "moron")]:
+        assert meant in model.restore(f"such {shown} here"), (shown, model.restore(shown))
+    # Known words stay as they are, next to each other or with double letters.
+    assert model.restore("loose letter off the lot") == {"loose", "letter", "off", "the", "lot"}
+    assert model.restore("idi, ot") == {"idi", "ot"}
+
+
 def test_toxicity_is_learned_and_found_in_disguise(spark, odd_docs, no_docs):
     neutral = [f"word{chr(97 + i % 26)} thing{chr(97 + i // 26)} and some more of item{chr(97 + i % 7)}" for i in range(300)]
     rows = [(i, t + (" you idiot" if i % 5 == 0 else ""), int(i % 5 == 0)) for i, t in enumerate(neutral)]
