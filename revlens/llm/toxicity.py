@@ -75,8 +75,17 @@ class CharModel:
         self.total = sum(n for g, n in counts.items() if len(g) == 1) or 1
         self.words = {g[1:-1] for g in counts if len(g) > 2 and g[0] == "^" and g[-1] == "$"}
         self.decoded: dict[str, str] = {}
+        self.log_probs: dict[tuple[str, str], float] = {}
 
     def log_prob(self, context: str, char: str) -> float:
+        known = self.log_probs.get((context, char))
+        if known is None:
+            if len(self.log_probs) >= 200_000:
+                self.log_probs.clear()
+            known = self.log_probs[context, char] = self._log_prob(context, char)
+        return known
+
+    def _log_prob(self, context: str, char: str) -> float:
         back = 0.0
         for k in range(min(len(context), ORDER - 1), 0, -1):
             seen = self.counts.get(context[-k:] + char)
