@@ -161,8 +161,9 @@ def exact_top_k(
                     }
                 )
 
+    # Merged, not broadcast: Spark judges the query blocks by their size before they were repeated for every shard.
     lists = (
-        q.join(c, ["dim", "shard"])
+        q.hint("merge").join(c, ["dim", "shard"])
         .select("dim", "q_ids", "q_cells", "ids", "cells", "shard")
         .mapInArrow(search, "query_id long, found_id long, score long, shard int")
     )

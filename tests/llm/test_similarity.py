@@ -27,6 +27,13 @@ def test_top_k_matches_brute_force_with_ties(spark):
         assert got[q] == sorted(scores)[:5]
 
 
+def test_repeated_query_blocks_are_not_broadcast(spark):
+    df = spark.range(100).selectExpr("id AS vec_id", "array(id, 1.5D) AS embedding")
+    found = exact_top_k(df.where("vec_id % 20 = 0"), df, k=5)
+    assert len(found.collect()) == 25
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_top_k_leaves_out_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 1.0]), (2, [1.0, nan]), (3, None), (4, [1.0, None]), (5, [inf, 0.0]), (6, []), (7, [3e38, 0.0]), (8, [1.0]), (9, [2.0, 0.0]), (None, [9.0, 9.0])]
