@@ -61,8 +61,9 @@ def nearby_competitors(businesses: DataFrame, radius_km: float = 0.5) -> DataFra
     close = distance_km(F.col("latitude"), F.col("longitude"), F.col("other_latitude"), F.col("other_longitude")) <= radius_km
     others = F.col("other_n") - F.when(F.col("kind") == F.col("other_kind"), 1).otherwise(0)
     rated = F.when(F.col("other_stars").isNotNull(), others)
+    # Merged, not broadcast: Spark judges both sides by their size before a row was repeated for cubes and categories.
     counts = (
-        own.join(theirs, ["x", "y", "z", "category"])
+        own.hint("merge").join(theirs, ["x", "y", "z", "category"])
         .where((F.col("category") == first_shared) & close)
         .groupBy("kind")
         .agg(

@@ -94,3 +94,9 @@ def test_search_ignores_case_and_word_order(spark, sf0001, tmp_path):
         found.setdefault(r["phrase"], []).append((r["rank"], r["review_id"], r["score"]))
     assert len(found) == 3 and len({tuple(sorted(v)) for v in found.values()}) == 1
     assert search.search(spark, path, []).collect() == []
+
+
+def test_places_repeated_for_each_cube_are_not_broadcast(spark, sf0001):
+    jobs = competitors.nearby_competitors(spark.read.parquet(f"{sf0001}/businesses.parquet"))
+    jobs.collect()
+    assert "SortMergeJoin [x#" in jobs._jdf.queryExecution().executedPlan().toString()
