@@ -71,3 +71,10 @@ def test_near_duplicate_groups_join_all_similar_pairs(spark, data_root, folder):
     assert len(group) == len(rows)
     alike = [r for r in pairs.near_duplicate_reviews(spark, d).collect() if r.similarity >= 0.9]
     assert sum(group.get(r.review_a, "a") == group.get(r.review_b, "b") for r in alike) >= 0.9 * len(alike)
+
+
+def test_audiences_that_share_too_few_users_are_not_verified(spark):
+    # Made-up ids: every business has 20 users, one of them shared by all; b0 and b1 share five more.
+    rows = [(f"b{i}", f"u{i if i > 1 or j > 4 else 0}-{j}", 20) for i in range(30) for j in range(19)] + [(f"b{i}", "all", 20) for i in range(30)]
+    got = S.linked_audiences(spark.createDataFrame(rows, "business_id string, user_id string, n long"), 5, 0.2).collect()
+    assert [(r.business_a, r.business_b) for r in got] == [("b0", "b1")]
