@@ -61,3 +61,12 @@ def test_sums_of_many_batches_are_merged(spark, tmp_path, monkeypatch):
             assert [tuple(r) for r in live.collect()] == [("b", n + 1, sum(stars) / len(stars))]
     parts = {"/".join(f.split("/")[-3:-1]) for f in live.inputFiles()}
     assert parts == {"level=2/batch=3", "level=1/batch=5", "level=0/batch=6"}
+
+
+def test_a_version_at_another_business_moves_the_review(spark, tmp_path):
+    files = [[row("r1", 1.0, 0, 0), row("r2", 2.0, 0, 0)], [("r1", "v", "c", 5.0, 0, 0, 0, "", day(0), day(1))]]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+    stream = feed.read_review_feed(spark, f"{tmp_path}/feed")
+    ratings = jobs.business_rating(stream, f"{tmp_path}/ratings").collect()
+    assert {tuple(r) for r in ratings} == {("b", 1, 2.0), ("c", 1, 5.0)}
