@@ -70,3 +70,9 @@ def test_a_version_at_another_business_moves_the_review(spark, tmp_path):
     stream = feed.read_review_feed(spark, f"{tmp_path}/feed")
     ratings = jobs.business_rating(stream, f"{tmp_path}/ratings").collect()
     assert {tuple(r) for r in ratings} == {("b", 1, 2.0), ("c", 1, 5.0)}
+
+
+def test_daily_counts_remember_deliveries_without_python(spark, tmp_path):
+    spark.createDataFrame([row("r1", 5.0, 0, 3)], SCHEMA).write.parquet(f"{tmp_path}/feed")
+    jobs.daily_reviews(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job")
+    assert [r["operatorName"] for r in spark.read.format("state-metadata").load(f"{tmp_path}/job/_checkpoint").collect()] == ["dedupe"]
