@@ -76,3 +76,10 @@ def test_daily_counts_remember_deliveries_without_python(spark, tmp_path):
     spark.createDataFrame([row("r1", 5.0, 0, 3)], SCHEMA).write.parquet(f"{tmp_path}/feed")
     jobs.daily_reviews(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job")
     assert [r["operatorName"] for r in spark.read.format("state-metadata").load(f"{tmp_path}/job/_checkpoint").collect()] == ["dedupe"]
+
+
+def test_a_review_counts_for_each_of_its_reviewers(spark, tmp_path):
+    for rows in [[row("r1", 1.0, 0, 0), row("r2", 2.0, 0, 0)], [("r1", "v", "b", 5.0, 0, 0, 0, "", day(0), day(1)), row("r2", 2.0, 0, 0)]]:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+    activity = jobs.reviewer_activity(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job").collect()
+    assert {(r["user_id"], r["reviews"]) for r in activity} == {("u", 2), ("v", 1)}
