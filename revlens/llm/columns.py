@@ -30,20 +30,11 @@ def word_count(text_col: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
-    """``(text, label)`` for at most ``most`` labelled rows, those whose ids hash lowest.
-
-    Rows with a null id, text or label take no part.  The chosen labels are so
-    few that they go to every task, and the texts need no shuffle.
-    """
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-        .dropna()
-        .orderBy(F.xxhash64("id"), "id", "label")
-        .limit(most)
-    )
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """``(text, label)`` for all labelled rows; those with a null id, text or label take no part."""
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    return texts.join(F.broadcast(chosen), "id").select("text", "label")
+    return texts.join(known, "id").select("text", "label")
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:

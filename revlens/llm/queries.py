@@ -21,7 +21,7 @@ from revlens.llm import (
     word_model,
     word_pieces,
 )
-from revlens.llm.columns import in_fold, labelled_sample
+from revlens.llm.columns import in_fold, labelled_texts
 from revlens.sources.tables import read_table
 
 
@@ -31,18 +31,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_search.exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def target_like_documents(spark: SparkSession, folder: str, most_good: int = 50_000) -> DataFrame:
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents sampled for their likeness to those labelled as good.
 
     The sample is as large a share of all documents as good ones have among
     the labels, and all of them where nothing is labelled.  The target model
-    learns from at most ``most_good`` of the good documents, those whose ids
-    hash lowest; all documents are scored.
+    learns from all good documents; all documents are scored.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels")
     share = labels.agg(F.coalesce(F.avg(F.col("quality").cast("double")), F.lit(1.0))).first()[0]
-    target = labelled_sample(docs, labels.where("quality = 1"), "doc_id", "text", "quality", most=most_good)
+    target = labelled_texts(docs, labels.where("quality = 1"), "doc_id", "text", "quality")
     return importance.resample(docs, target, share)
 
 
@@ -51,7 +50,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels")
     held_out = in_fold("doc_id", 3, 1)
-    model, weights = toxicity.fit(docs, labels.where(~held_out))
+    model, weights = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
     scored = toxicity.score_toxicity(docs, model, weights)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -8,13 +8,13 @@ character language model.  In a run of three or more pieces of one or two
 characters, each space may part words or be part of the disguise; the model
 decides that too.  So it does for an unknown word with a double letter, and for
 two pieces of any length that make a known word where at least one of them is
-none; known words are those that the labelled sample repeats.  A word without
+none; known words are those that the labelled texts repeat.  A word without
 disguise has one reading and is taken as it is.  The restored words are then
 scored.
 
 Scoring adds up the evidence of word beginnings and whole words that favour
 toxic texts, as log-odds; inflected forms share their beginning.  Both models
-are fitted on a bounded, fixed sample of the labelled texts.
+are fitted on all labelled texts.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
-from revlens.llm.columns import add_from_text, labelled_sample
+from revlens.llm.columns import add_from_text, labelled_texts
 from revlens.llm.shingles import shingle_sets
-from revlens.session import checkpoint_root
+from revlens.session import checkpoint_root, stored
 
 #: What a character may stand for, besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -51,6 +51,8 @@ ORDER = 4
 PREFIXES = (4, 5, 6, 7, 8)
 #: What a feature adds to the log-odds that a text is toxic, and the chance that it means on its own.
 Weights = dict[str, tuple[float, float]]
+#: Known words make up at least this share of all words, so that at most ten million are known.
+KNOWN_SHARE = 1e-7
 #: The first weight under this name is what every text starts from.
 START = ""
 
@@ -212,24 +214,27 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(log_odds, -500, 500)))
 
 
-def fair_start(sums: np.ndarray, positive: int) -> float:
-    """The log-odds to start from so that the chances of all texts add up to ``positive``."""
+def fair_start(sums: np.ndarray, texts: np.ndarray, positive: int) -> float:
+    """The log-odds to start from so that the chances of all texts add up to ``positive``.
+
+    ``texts`` is the number of texts with each sum.
+    """
     low, high = -500.0, 500.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (low, middle) if _chance(sums + middle).sum() > positive else (middle, high)
+        low, high = (low, middle) if (_chance(sums + middle) * texts).sum() > positive else (middle, high)
     return low
 
 
-def _counted(rows: DataFrame, count) -> DataFrame:
-    """Sum over all rows of what ``count`` (texts to a Counter) finds in each batch."""
+def _counted(rows: DataFrame, column: str, count) -> DataFrame:
+    """Sum over all rows of what ``count`` (values of a column to a Counter) finds in each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = count(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_pydict({"what": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
-    return rows.select("text").mapInArrow(run, "what string, n long").groupBy("what").agg(F.sum("n").alias("n"))
+    return rows.select(column).mapInArrow(run, "what string, n long").groupBy("what").agg(F.sum("n").alias("n"))
 
 
 def char_counts(texts: Iterable[str]) -> Counter:
@@ -265,14 +270,12 @@ def fit(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    most_labels: int = 20_000,
     least_share: float = 0.95,
 ) -> tuple[CharModel, Weights]:
     """The character model and the weight of every telling feature.
 
-    Learns from at most ``most_labels`` labelled texts, those whose ids hash
-    lowest; rows with a null id, text or label take no part, and of similar
-    texts one does.  A feature must favour toxic texts more clearly than any of
+    Learns from all labelled texts; rows with a null id, text or label take no
+    part, and of similar texts one does.  A feature must favour toxic texts more clearly than any of
     as many features would by chance.  It adds smoothed log-odds to a text;
     features overlap, so their sum says too much, and the log-odds that texts
     start from (``START``) make up for it.  A feature whose share of toxic
@@ -280,29 +283,36 @@ def fit(
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sample = one_of_similar(labelled_sample(docs, labels, id_col, text_col, label_col, most_labels)).checkpoint()
-    # At most 28**4 different runs (letters of a-z and two edges), and the words that the sample repeats.
-    counts = _counted(sample, char_counts).where((F.length("what") <= ORDER) | (F.col("n") > 1))
+    known = one_of_similar(labelled_texts(docs, labels, id_col, text_col, label_col)).checkpoint()
+    # At most 28**4 different runs (letters of a-z and two edges), and the words that the texts repeat.
+    counts = stored(_counted(known, "text", char_counts))
+    words = counts.where("what = '^'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = counts.where((F.length("what") <= ORDER) | (F.col("n") > max(1, KNOWN_SHARE * words)))
     model = CharModel({r["what"]: r["n"] for r in counts.collect()})
     held = spark.sparkContext.broadcast(model)
 
-    def in_texts(texts: list[str]) -> Counter:
-        return Counter(f for t in texts for f in features(held.value.restore(t)))
+    def restored(texts: list[str]) -> list[list[list[str]]]:
+        return [[list(held.value.restore(t)) for t in texts]]
+
+    known = stored(add_from_text(known, "text", {"words": ArrayType(StringType())}, restored, rows=1000).select("words", "label"))
+
+    def in_texts(texts: list[list[str]]) -> Counter:
+        return Counter(f for words in texts for f in features(words))
 
-    total, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    total, positive = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < positive < total:
         return model, {}
     base = positive / total
-    toxic = _counted(sample.where("label = 1"), in_texts)
+    toxic = stored(_counted(known.where("label = 1"), "words", in_texts))
     # Of m features, none should reach log(20 m) nats by chance in 19 of 20 samples.
     evidence_needed = math.log(20 * max(1, toxic.count()))
     support = {r["what"]: r["n"] for r in toxic.where(F.col("n") * -math.log(base) >= evidence_needed).collect()}
     wanted = spark.sparkContext.broadcast(set(support))
 
-    def in_clean(texts: list[str]) -> Counter:
-        return Counter(f for t in texts for f in features(held.value.restore(t)) & wanted.value)
+    def in_clean(texts: list[list[str]]) -> Counter:
+        return Counter(f for words in texts for f in features(words) & wanted.value)
 
-    clean = {r["what"]: r["n"] for r in _counted(sample.where("label = 0"), in_clean).collect()}
+    clean = {r["what"]: r["n"] for r in _counted(known.where("label = 0"), "words", in_clean).collect()}
     weights = {}
     for feature, n in support.items():
         others = clean.get(feature, 0)
@@ -318,13 +328,15 @@ def fit(
             if k < len(feature.rstrip("-")) and shorter in weights and support[feature] >= 0.9 * support[shorter] and weights[feature] > weights[shorter]:
                 del weights[shorter]
     if weights:
-        known = spark.sparkContext.broadcast((weights, _heads(weights)))
+        told = spark.sparkContext.broadcast((weights, _heads(weights)))
 
-        def sums(texts: list[str]) -> list[np.ndarray]:
-            return [np.array([evidence(held.value.restore(t), *known.value)[0] for t in texts], dtype=np.float64)]
+        def sums(texts: list[list[str]]) -> list[np.ndarray]:
+            return [np.array([evidence(words, *told.value)[0] for words in texts], dtype=np.float64)]
 
-        found = add_from_text(sample.select("text"), "text", {"sum": DoubleType()}, sums).groupBy("sum").count().collect()
-        weights = weights | {START: (fair_start(np.repeat([r["sum"] for r in found], [r["count"] for r in found]), positive), 0.0)}
+        # Rounded, so that the number of different sums is bounded.
+        found = add_from_text(known.select("words"), "words", {"sum": DoubleType()}, sums).groupBy(F.round("sum", 3).alias("sum")).count().collect()
+        start = fair_start(np.array([r["sum"] for r in found]), np.array([r["count"] for r in found]), positive)
+        weights = weights | {START: (start, 0.0)}
     return model, weights
 
 

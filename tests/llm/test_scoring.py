@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 
 from revlens.llm import context_tree, importance, language_id, toxicity, word_model
+from revlens.llm.columns import labelled_texts
 
 ENGLISH = "the house and the garden were quiet while they were waiting for the other children to come home"
 GERMAN = "das haus und der garten waren ruhig während sie auf die anderen kinder warteten die nach hause kamen"
@@ -75,6 +76,11 @@ def test_toxicity_is_learned_and_found_in_disguise(spark, odd_docs, no_docs):
     assert toxicity.fit(no_docs, labelled)[1] == {}
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'a text' AS text", "1 AS toxic")
+    assert labelled_texts(docs.drop("toxic"), docs.drop("text"), "doc_id", "text", "toxic").count() == 60_000
+
+
 def test_toxic_stems_are_told_from_clean_words_with_the_same_start(spark):
     # Made-up words: "bomentec" is toxic with any ending, "bomentar" is clean.
     ends = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(400)]
