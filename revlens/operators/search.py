@@ -8,8 +8,10 @@ share with the phrase, by how often they use them, and by their length (BM25).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,24 @@ from revlens.operators.text import terms
 TERM_FOLDERS = 64
 
 
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(review_id, length, term, times)`` for the terms of each review, from ``(review_id, terms)``."""
+    for batch in batches:
+        ids, lists = batch.columns
+        rows = pa.table({"row": pc.list_parent_indices(lists), "term": pc.list_flatten(lists)})
+        counted = rows.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+        row = counted["row"]
+        found = {"review_id": ids.take(row), "length": pc.list_value_length(lists).take(row), "term": counted["term"], "times": counted["count_all"]}
+        yield from pa.table(found).to_batches()
+
+
 def build_index(current: DataFrame, path: str) -> None:
     """Write the index of all reviews with text to ``path``, which must be new."""
     spark = current.sparkSession
     lists = current.where(F.col("text").isNotNull()).select("review_id", terms(F.col("text")).alias("terms"))
     lists.agg(F.count("*").alias("documents"), F.avg(F.size("terms")).alias("mean_length")).write.parquet(f"{path}/documents")
     folder = F.pmod(F.xxhash64("term"), F.lit(TERM_FOLDERS)).cast("int")
-    postings = (
-        lists.select("review_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-        .groupBy("review_id", "length", "term")
-        .agg(F.count("*").alias("times"))
-        .withColumn("folder", folder)
-    )
+    postings = lists.mapInArrow(count_terms, "review_id string, length int, term string, times long").withColumn("folder", folder)
     postings.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{path}/postings")
     stored_postings = spark.read.parquet(f"{path}/postings")
     stored_postings.groupBy("folder", "term").agg(F.count("*").alias("held")).write.partitionBy("folder").parquet(f"{path}/terms")

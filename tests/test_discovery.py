@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, deque
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 
 from revlens.operators import circles, competitors, search
@@ -100,3 +101,10 @@ def test_places_repeated_for_each_cube_are_not_broadcast(spark, sf0001):
     jobs = competitors.nearby_competitors(spark.read.parquet(f"{sf0001}/businesses.parquet"))
     jobs.collect()
     assert "SortMergeJoin [x#" in jobs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_counted_within_their_review():
+    lists = pa.array([["b", "a", "b"], [], ["a"]], pa.list_(pa.string()))
+    batch = pa.RecordBatch.from_arrays([pa.array(["r1", "r2", "r3"]), lists], names=["review_id", "terms"])
+    got = {tuple(r.values()) for b in search.count_terms(iter([batch])) for r in b.to_pylist()}
+    assert got == {("r1", 3, "a", 1), ("r1", 3, "b", 2), ("r3", 1, "a", 1)}
