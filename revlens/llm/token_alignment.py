@@ -34,6 +34,8 @@ from revlens.session import scratch_path, stored
 
 #: Distinct words whose tokens a task remembers, about 100 MB.
 HELD_WORDS = 200_000
+#: Texts aligned at a time: their groups written out take several times the room of the texts.
+ROWS = 1000
 #: Pairs in at least this share of all links between texts and pairs go to every task; at most half a million can be.
 COMMON_SHARE = 2e-6
 
@@ -185,7 +187,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
         return [*(pa.array(x, t) for x, t in zip(plain, types)), *(pa.ListArray.from_arrays(ends, x) for x in lists)]
 
-    return add_from_text(docs, text_col, added, compute)
+    return add_from_text(docs, text_col, added, compute, rows=ROWS)
 
 
 def with_link_counts(aligned: DataFrame) -> DataFrame:

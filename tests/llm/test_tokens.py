@@ -169,3 +169,9 @@ def test_link_counts_of_documents(spark, sf0001, tokenizers, odd_docs, no_docs,
     odd = token_alignment.with_link_counts(token_alignment.align_tokens(odd_docs, *two)).collect()
     assert len(odd) == 10 and [r["n_links"] for r in odd if r["doc_id"] in (3, 4)] == [0, 0]
     assert token_alignment.with_link_counts(token_alignment.align_tokens(no_docs, *two)).collect() == []
+
+
+def test_texts_are_aligned_a_few_at_a_time(no_docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_alignment, "add_from_text", lambda docs, text_col, added, compute, rows=None: rows)
+    (tmp_path / "vocabulary").write_text("{}")
+    assert 0 < token_alignment.align_tokens(no_docs, *[f"{tmp_path}/vocabulary"] * 2) <= 1000
