@@ -10,6 +10,9 @@ or repeating a delivery.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -44,3 +47,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     handle = query.start(path) if path is not None else query.start()
     handle.awaitTermination()
+
+
+@contextmanager
+def compact_state(spark: SparkSession) -> Iterator[None]:
+    """New streams started within keep their state in one partition per core, if that is fewer than shuffles have.
+
+    Every micro-batch opens and commits each partition of the state, even an
+    empty one, and their number stays as it is at the first start.
+    """
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(usual), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)

@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from revlens.functions.time import utc_day
 from revlens.operators.current import latest_per_key
-from revlens.streaming.feed import run_available
+from revlens.streaming.feed import compact_state, run_available
 
 _DAY_US = 86_400_000_000
 
@@ -44,7 +44,8 @@ def _run_to_files(stream: DataFrame, out_dir: str) -> DataFrame:
 def ingest_reviews(feed: DataFrame, out_dir: str) -> DataFrame:
     """Append every distinct (review_id, ingested_at) delivery exactly once; later versions stay."""
     deduped = feed.dropDuplicates(["review_id", "ingested_at"])
-    return _run_to_files(deduped, out_dir)
+    with compact_state(feed.sparkSession):
+        return _run_to_files(deduped, out_dir)
 
 
 def _part(table: str, level: int, last_batch: int) -> str:
@@ -257,7 +258,9 @@ def daily_reviews(feed: DataFrame, out_dir: str, late_days: int = 7) -> DataFram
         .select("review_id", "business_id", "date", F.when(~F.isnan("stars"), F.col("stars")).alias("stars"), "ingested_at")
         .dropDuplicates(["review_id", "ingested_at"])
     )
-    reviews = daily_reviews_totals(_run_to_partials(counted, out_dir, daily_reviews_partial, daily_reviews_totals, _DAILY_PARTIAL))
+    with compact_state(feed.sparkSession):
+        parts = _run_to_partials(counted, out_dir, daily_reviews_partial, daily_reviews_totals, _DAILY_PARTIAL)
+    reviews = daily_reviews_totals(parts)
     daily = _totals(reviews.withColumn("reviews", F.lit(1)).drop("review_id"), "business_id", "day")
     return daily.select("business_id", "day", "deliveries", "reviews", _mean_stars())
 

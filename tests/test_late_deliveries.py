@@ -83,3 +83,13 @@ def test_a_review_counts_for_each_of_its_reviewers(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
     activity = jobs.reviewer_activity(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job").collect()
     assert {(r["user_id"], r["reviews"]) for r in activity} == {("u", 2), ("v", 1)}
+
+
+def test_streams_keep_their_state_in_no_more_partitions_than_cores(spark, tmp_path):
+    spark.createDataFrame([row("r1", 5.0, 0, 3)], SCHEMA).write.parquet(f"{tmp_path}/feed")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    for job in (jobs.daily_reviews, jobs.ingest_reviews):
+        job(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/{job.__name__}")
+        state = spark.read.format("state-metadata").load(f"{tmp_path}/{job.__name__}/_checkpoint").first()
+        assert state["numPartitions"] <= spark.sparkContext.defaultParallelism < int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
