@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import similarity as S
+from revlens.operators.text import spaced_terms, terms
 from revlens.plans import pairs
 
 from tests.helpers import assert_same
@@ -78,3 +80,15 @@ def test_audiences_that_share_too_few_users_are_not_verified(spark):
     rows = [(f"b{i}", f"u{i if i > 1 or j > 4 else 0}-{j}", 20) for i in range(30) for j in range(19)] + [(f"b{i}", "all", 20) for i in range(30)]
     got = S.linked_audiences(spark.createDataFrame(rows, "business_id string, user_id string, n long"), 5, 0.2).collect()
     assert [(r.business_a, r.business_b) for r in got] == [("b0", "b1")]
+
+
+def test_distinct_texts_are_kept_without_their_shingles_as_text(spark):
+    # Made-up review texts with letters that change when lower-cased.
+    rows = [("r1", "  ΟΔΟΣ İzmir Straße, CAFÉ №5 twelve o'clock!"), ("r2", "οδος"), ("r3", ""), ("r4", "12 34")]
+    current = spark.createDataFrame(rows, "review_id string, text string")
+    joined = current.select(spaced_terms(F.col("text")), F.array_join(terms(F.col("text")), " ")).collect()
+    assert all(r[0] == r[1] for r in joined)
+    texts, distinct, buckets = S._signed_texts(current, 5, 20, 5)
+    assert [r.review_id for r in texts.collect()] == ["r1"]
+    assert dict(distinct.dtypes)["sh"] == "array<bigint>" and len(distinct.first().sh) == 3
+    assert buckets.count() == 20
