@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from revlens.operators import exports, text
+from revlens.operators import exports, recommendations, text
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,3 +39,24 @@ def test_terms_are_found_before_they_are_lowered(spark):
     rows = [("İstanbul Café café",), ("Café 2go 🙂x",), (None,), ("",)]
     got = {tuple(r) for r in text.review_text_terms(spark.createDataFrame(rows, "text string")).collect()}
     assert got == {("i̇stanbul", 1, 1), ("café", 2, 3), ("go", 1, 1), ("x", 1, 1)}
+
+
+def most_rows(node) -> int:
+    """The most rows that a step of an executed plan gave."""
+    kind, children = node.getClass().getSimpleName(), node.children()
+    below = [children.apply(i) for i in range(children.size())]
+    below += [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+    rows = node.metrics().get("numOutputRows")
+    return max([rows.get().value() if rows.isDefined() else 0, *map(most_rows, below)])
+
+
+def test_likes_of_a_star_are_not_listed_for_every_follower(spark):
+    users = spark.createDataFrame([(f"u{i}", ["star", "quiet"]) for i in range(100)], "user_id string, friends array<string>")
+    likes = [("star", f"b{i}", 5.0) for i in range(200)] + [("other", f"b{i}", 5.0) for i in range(200) if i not in (7, 8)]
+    likes += [("quiet", "b7", 4.0), ("quiet", "b8", 4.0), ("u3", "b8", 1.0)]
+    current = spark.createDataFrame(likes, "user_id string, business_id string, stars double")
+    found = recommendations.recommended_businesses(users, current.select("business_id").distinct(), current)
+    # b8 has one review more, that of u3.
+    expected = {(f"u{i}", rank, b, 2) for i in range(100) if i != 3 for rank, b in ((1, "b8"), (2, "b7"))} | {("u3", 1, "b7", 2)}
+    assert {tuple(r) for r in found.collect()} == expected
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 100 * 200
