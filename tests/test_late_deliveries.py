@@ -93,3 +93,12 @@ def test_streams_keep_their_state_in_no_more_partitions_than_cores(spark, tmp_pa
         state = spark.read.format("state-metadata").load(f"{tmp_path}/{job.__name__}/_checkpoint").first()
         assert state["numPartitions"] <= spark.sparkContext.defaultParallelism < int(usual)
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_live_tables_take_no_texts_from_the_feed(spark, tmp_path, monkeypatch):
+    taken, run = [], jobs._run_to_partials
+    monkeypatch.setattr(jobs, "_run_to_partials", lambda stream, *args: taken.append(stream.columns) or run(stream, *args))
+    spark.createDataFrame([row("r1", 5.0, 0, 3)], SCHEMA).write.parquet(f"{tmp_path}/feed")
+    for job in (jobs.business_rating, jobs.reviewer_activity):
+        assert job(feed.read_review_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/{job.__name__}").count() == 1
+    assert len(taken) == 2 and all("text" not in columns for columns in taken)
