@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import components
-from revlens.session import checkpoint_root, stored
+from revlens.functions.ranking import with_positions
+from revlens.session import checkpoint_root, dealt, stored
 
 
 def vertices(users: DataFrame) -> DataFrame:
@@ -43,6 +44,18 @@ def known_edges(users: DataFrame) -> DataFrame:
     )
 
 
+def numbered_graph(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, pos)`` and ``(src, dst)``: vertices numbered in order of their ids, and the known edges by number.
+
+    Numbers take a third of the room of ids where every round shuffles them.
+    """
+    numbered = stored(with_positions(vertices(users), "id"))
+    edges = friend_edges(users)
+    for end in ("src", "dst"):
+        edges = edges.join(numbered.select(F.col("id").alias(end), F.col("pos").alias(f"{end}_pos")), end)
+    return numbered, stored(edges.select(F.col("src_pos").alias("src"), F.col("dst_pos").alias("dst")))
+
+
 def friend_degrees(users: DataFrame) -> DataFrame:
     """``(user_id, listed, listed_by, mutual, unknown)`` for every distinct user_id.
 
@@ -108,21 +121,20 @@ def pagerank(
     where D is the total rank of vertices without out-edges; ranks sum to
     one.  Rounds stop when no rank moves by more than ``tol`` relative to
     its value (the remaining error is within a small multiple of that).
+
+    The edges stay where they are in all rounds; only ranks and what they pass on move.
     """
     spark = users.sparkSession
-    checkpoint_root(spark)
-    v = vertices(users).checkpoint(eager=True)
-    n = v.count()
+    numbered, edges = numbered_graph(users)
+    n = numbered.count()
     if n == 0:
         return spark.createDataFrame([], "user_id string, rank double")
-    edges = stored(known_edges(users))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (
-        edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-    ).checkpoint(eager=True)
+    weighted = dealt(edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")), "src")
     has_out = outdeg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     ranks = (
-        v.join(has_out, "id", "left")
+        numbered.select(F.col("pos").alias("id"))
+        .join(has_out, "id", "left")
         .select("id", F.col("has_out").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .checkpoint(eager=True)
     )
@@ -155,7 +167,8 @@ def pagerank(
             break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-    return ranks.select(F.col("id").alias("user_id"), "rank")
+    weighted.unpersist()
+    return numbered.join(ranks.withColumnRenamed("id", "pos"), "pos").select(F.col("id").alias("user_id"), "rank")
 
 
 def friend_overlap(users: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from revlens.operators import exports, recommendations, text
+from revlens.session import dealt
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,13 +42,18 @@ def test_terms_are_found_before_they_are_lowered(spark):
     assert got == {("i̇stanbul", 1, 1), ("café", 2, 3), ("go", 1, 1), ("x", 1, 1)}
 
 
-def most_rows(node) -> int:
-    """The most rows that a step of an executed plan gave."""
+def steps(node) -> list:
+    """All steps of an executed plan, without those that made the tables it keeps."""
     kind, children = node.getClass().getSimpleName(), node.children()
     below = [children.apply(i) for i in range(children.size())]
     below += [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
-    rows = node.metrics().get("numOutputRows")
-    return max([rows.get().value() if rows.isDefined() else 0, *map(most_rows, below)])
+    return [node, *(step for n in below for step in steps(n))]
+
+
+def most_rows(node) -> int:
+    """The most rows that a step of an executed plan gave."""
+    rows = [step.metrics().get("numOutputRows") for step in steps(node)]
+    return max(r.get().value() for r in rows if r.isDefined())
 
 
 def test_likes_of_a_star_are_not_listed_for_every_follower(spark):
@@ -60,3 +66,18 @@ def test_likes_of_a_star_are_not_listed_for_every_follower(spark):
     expected = {(f"u{i}", rank, b, 2) for i in range(100) if i != 3 for rank, b in ((1, "b8"), (2, "b7"))} | {("u3", 1, "b7", 2)}
     assert {tuple(r) for r in found.collect()} == expected
     assert most_rows(found._jdf.queryExecution().executedPlan()) < 100 * 200
+
+
+def test_dealt_tables_stay_in_place_when_joined(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    table = dealt(spark.range(1000).select((F.col("id") % 50).alias("key")), "key")
+    try:
+        joined = table.join(spark.range(40).select(F.col("id").alias("key"), F.lit(1).alias("one")), "key")
+        assert len(joined.collect()) == 800
+        kinds = [step.getClass().getSimpleName() for step in steps(joined._jdf.queryExecution().executedPlan())]
+        assert kinds.count("ShuffleExchangeExec") == 1
+    finally:
+        table.unpersist()
+        spark.conf.set(name, before)
