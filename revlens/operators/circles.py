@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.operators.graph import known_edges, vertices
-from revlens.session import stored
+from revlens.operators.graph import known_edges, numbered_graph, vertices
+from revlens.session import dealt, stored
 
 
 def friend_clustering(users: DataFrame) -> DataFrame:
@@ -55,9 +55,14 @@ def nearest_influencers(users: DataFrame, k: int = 3, threshold: int = 1000) ->
     keeps at most ``k`` of them: whoever a friend would pass on beyond its own
     ``k`` has as many nearer ones before it.  Each round takes one more link and
     only follows what the last one added, until nothing is.
+
+    Reviewers go by their numbers, which have the order of their ids, and the
+    links stay where they are in all rounds.
     """
-    links = stored(known_edges(users))
-    sources = users.where((F.col("review_count") > threshold) & F.col("user_id").isNotNull()).select("user_id").distinct()
+    numbered, edges = numbered_graph(users)
+    links = dealt(edges, "dst")
+    famous = users.where(F.col("review_count") > threshold).select(F.col("user_id").alias("id")).distinct()
+    sources = numbered.join(famous, "id").select(F.col("pos").alias("user_id"))
     added = stored(sources.select("user_id", F.col("user_id").alias("influencer_id"), F.lit(0).alias("hops")))
     found = added
     first = Window.partitionBy("user_id").orderBy("influencer_id")
@@ -79,5 +84,9 @@ def nearest_influencers(users: DataFrame, k: int = 3, threshold: int = 1000) ->
             .select("user_id", "influencer_id", "hops")
         )
         found = stored(found.unionByName(added))
+    links.unpersist()
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("hops", "influencer_id"))
-    return found.select("user_id", rank.alias("rank"), "influencer_id", "hops")
+    ranked = found.select("user_id", rank.alias("rank"), "influencer_id", "hops")
+    for column in ("user_id", "influencer_id"):
+        ranked = ranked.withColumnRenamed(column, "pos").join(numbered.withColumnRenamed("id", column), "pos").drop("pos")
+    return ranked.select("user_id", "rank", "influencer_id", "hops")
