@@ -92,3 +92,12 @@ def test_distinct_texts_are_kept_without_their_shingles_as_text(spark):
     assert [r.review_id for r in texts.collect()] == ["r1"]
     assert dict(distinct.dtypes)["sh"] == "array<bigint>" and len(distinct.first().sh) == 3
     assert buckets.count() == 20
+
+
+def test_buckets_hold_numbers_and_only_texts_with_enough_terms(spark):
+    # Made-up review texts: one term too few, just enough, and a copy of that.
+    rows = [("r1", "one two three four"), ("r3", "one two three four five"), ("r2", "One two, three four five!")]
+    texts, distinct, buckets = S._signed_texts(spark.createDataFrame(rows, "review_id string, text string"), 5, 20, 5)
+    assert {r.review_id for r in texts.collect()} == {"r2", "r3"}
+    assert [(r.id, r.copies) for r in distinct.collect()] == [("r2", 2)]
+    assert dict(buckets.dtypes)["number"] == "bigint" and "id" not in buckets.columns
