@@ -12,6 +12,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 #: A word: a maximal run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Places for hashed values in ``likely_among``: 8 MB of bits, however many values there are.
+PLACES = 1 << 26
+
 #: White space beyond ASCII, for use in a character class.
 WIDE_SPACES = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -30,6 +33,22 @@ def word_count(text_col: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def likely_among(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has one of the ``values`` in the column of that name, and a few others.
+
+    Tells them by one bit for the hash of each value, so that rows with large
+    texts can be left out before they are shuffled for an exact join.
+    """
+    if rows.schema[column].dataType != values.schema[column].dataType:  # equal values may differ in hash
+        return rows
+    place = F.pmod(F.xxhash64(column), F.lit(PLACES))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    taken = values.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    taken = taken.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return rows.join(F.broadcast(taken), (part == F.col("part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
     """``(text, label)`` for all labelled rows; those with a null id, text or label take no part."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()

@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
-from revlens.llm.columns import add_from_text, labelled_texts
+from revlens.llm.columns import add_from_text, likely_among
 from revlens.llm.shingles import shingle_sets
-from revlens.session import checkpoint_root, stored
+from revlens.session import checkpoint_root, packed, stored
 
 #: What a character may stand for, besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -253,15 +253,34 @@ def char_counts(texts: Iterable[str]) -> Counter:
     return runs
 
 
-def one_of_similar(texts: DataFrame) -> DataFrame:
-    """Drop texts whose lowest or highest shingle another text has: copies are no further evidence."""
+def one_of_similar(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(row, label)`` of the labelled ``texts``, less those whose lowest or highest shingle another has.
+
+    Copies are no further evidence.  ``texts`` has ``id``, ``text`` and ``row``; ``labels`` has ``id`` and ``label``.
+    """
 
     def ends(texts: list[str | None]) -> list[np.ndarray]:
         sets = [s.view(np.int64) for s in shingle_sets(texts)]
         return [np.array([s[i] if len(s) else 0 for s in sets], dtype=np.int64) for i in (0, -1)]
 
     marked = add_from_text(texts, "text", {"lowest": LongType(), "highest": LongType()}, ends)
-    return marked.dropDuplicates(["lowest"]).dropDuplicates(["highest"]).drop("lowest", "highest")
+    left = marked.select("id", "row", "lowest", "highest").join(labels, "id").drop("id")
+    for end, other in (("lowest", "highest"), ("highest", "lowest")):
+        left = left.groupBy(end).agg(F.min(F.struct("row", "label", other)).alias("first")).select(end, "first.*")
+    return left.select("row", "label")
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """``(text, label)`` for one of each group of similar labelled texts.
+
+    They are chosen by their shingles first, so that only the chosen texts are shuffled.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))
+    chosen = stored(one_of_similar(likely_among(texts, known, "id"), known))
+    found = likely_among(texts.select("row", "text"), chosen, "row").join(chosen.hint("merge"), "row")
+    return found.dropDuplicates(["row"]).select("text", "label")
 
 
 def fit(
@@ -283,7 +302,7 @@ def fit(
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    known = one_of_similar(labelled_texts(docs, labels, id_col, text_col, label_col)).checkpoint()
+    known = packed(training_texts(docs, labels, id_col, text_col, label_col))
     # At most 28**4 different runs (letters of a-z and two edges), and the words that the texts repeat.
     counts = stored(_counted(known, "text", char_counts))
     words = counts.where("what = '^'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -294,7 +313,7 @@ def fit(
     def restored(texts: list[str]) -> list[list[list[str]]]:
         return [[list(held.value.restore(t)) for t in texts]]
 
-    known = stored(add_from_text(known, "text", {"words": ArrayType(StringType())}, restored, rows=1000).select("words", "label"))
+    known = packed(add_from_text(known, "text", {"words": ArrayType(StringType())}, restored, rows=1000).select("words", "label"))
 
     def in_texts(texts: list[list[str]]) -> Counter:
         return Counter(f for words in texts for f in features(words))

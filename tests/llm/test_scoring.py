@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from revlens.llm import context_tree, importance, language_id, toxicity, word_model
-from revlens.llm.columns import labelled_texts
+from revlens.llm.columns import labelled_texts, likely_among
 
 ENGLISH = "the house and the garden were quiet while they were waiting for the other children to come home"
 GERMAN = "das haus und der garten waren ruhig während sie auf die anderen kinder warteten die nach hause kamen"
@@ -81,6 +81,26 @@ def test_every_labelled_text_is_learned_from(spark):
     assert labelled_texts(docs.drop("toxic"), docs.drop("text"), "doc_id", "text", "toxic").count() == 60_000
 
 
+def test_most_texts_without_a_label_are_left_out_before_the_join(spark):
+    docs = spark.range(-50_000, 50_000).selectExpr("id AS doc_id", "'a text' AS text")
+    labels = spark.range(-50_000, 50_000, 10).selectExpr("id AS doc_id")
+    left = likely_among(docs, labels, "doc_id")
+    assert left.join(labels, "doc_id").count() == 10_000 and left.count() < 10_200
+    assert likely_among(docs, labels.selectExpr("CAST(doc_id AS INT) AS doc_id"), "doc_id").join(labels, "doc_id").count() == 10_000
+    assert likely_among(docs, labels.limit(0), "doc_id").count() == 0
+
+
+def test_one_of_similar_texts_is_learned_from_and_always_the_same(spark):
+    # Made-up texts: each comes with three endings; only the first two have labels, and one row comes twice.
+    rows = [(3 * i + k, f"number {i} of {i * 7} quite different texts, {i * 13} words or {i * 29} {'abc'[k]}") for i in range(50) for k in range(3)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    labels = docs.distinct().where("doc_id % 3 < 2").selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic")
+    learned = [sorted(toxicity.training_texts(d, labels, "doc_id", "text", "toxic").collect()) for d in (docs, docs.repartition(7), docs.orderBy("text"))]
+    assert learned[0] == learned[1] == learned[2]
+    labelled = {(t, i % 2) for i, t in rows if i % 3 < 2}
+    assert len(learned[0]) == len(set(learned[0])) and {tuple(r) for r in learned[0]} < labelled
+
+
 def test_toxic_stems_are_told_from_clean_words_with_the_same_start(spark):
     # Made-up words: "bomentec" is toxic with any ending, "bomentar" is clean.
     ends = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(400)]
