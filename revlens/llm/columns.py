@@ -50,10 +50,14 @@ def likely_among(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
-    """``(text, label)`` for all labelled rows; those with a null id, text or label take no part."""
+    """``(text, label)`` for all labelled rows; those with a null id, text or label take no part.
+
+    Only texts that are likely to have a label are shuffled.  They are at any
+    number of labels, so that the space this takes grows with the texts.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    return texts.join(known, "id").select("text", "label")
+    return likely_among(texts, known, "id").join(known.hint("merge"), "id").select("text", "label")
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
